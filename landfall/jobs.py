@@ -17,7 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.operators import codelists
 from landfall.operators.cleaning import clean_arrivals
+from landfall.operators.codelists import build_code_lookup
 from landfall.plans import analytics
 from landfall.plans.star import Star
 from landfall.sources.arrivals import read_raw_arrivals
@@ -76,3 +78,147 @@ def top_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three ports with most distinct visitors in 2016."""
     star = full_star(spark, tables_dir)
     return analytics.top_ports(star.visits, star.dim_time, star.dim_port, 2016, 3)
+
+
+# --- Reports over the full star ----------------------------------------------
+
+
+def visitor_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors per ten-year age band and gender in the visitor dimension."""
+    return analytics.visitor_age_profile(full_star(spark, tables_dir).dim_visitor)
+
+
+def repeat_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors with more than one visit."""
+    return analytics.repeat_visitors(full_star(spark, tables_dir).visits)
+
+
+def port_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals and visitors from each port to each state in 2016."""
+    star = full_star(spark, tables_dir)
+    return analytics.port_state_flows(star.visits, star.dim_time, 2016)
+
+
+def mode_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each travel mode's share of the month's arrivals."""
+    star = full_star(spark, tables_dir)
+    return analytics.mode_mix_by_month(star.visits, star.dim_time, star.dim_mode)
+
+
+def busiest_days_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest arrival days of each port."""
+    return analytics.busiest_days_per_port(full_star(spark, tables_dir).visits, 3)
+
+
+def arrival_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals by month, mode and visa with subtotals, for 2016."""
+    star = full_star(spark, tables_dir)
+    return analytics.arrival_rollup(star.visits, star.dim_time, 2016)
+
+
+def stay_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid stays of 2016 arrivals per stay-length bucket."""
+    star = full_star(spark, tables_dir)
+    return analytics.stay_length_histogram(star.visits, star.dim_time, 2016)
+
+
+def stay_length_by_visa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stay statistics per visa and mode for 2016 arrivals."""
+    star = full_star(spark, tables_dir)
+    return analytics.stay_length_by_visa(star.visits, star.dim_time, star.dim_visa, star.dim_mode, 2016)
+
+
+def monthly_port_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals and distinct visitors per port and month."""
+    star = full_star(spark, tables_dir)
+    return analytics.monthly_port_visitors(star.visits, star.dim_time, star.dim_port)
+
+
+def arrivals_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals and visitors per citizenship country and month."""
+    star = full_star(spark, tables_dir)
+    return analytics.arrivals_by_country(star.visits, star.dim_time, star.dim_location)
+
+
+def airline_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airline's distinct visitors and share per month."""
+    star = full_star(spark, tables_dir)
+    return analytics.airline_monthly_share(star.visits, star.dim_time)
+
+
+# --- Reports over the cleaned arrivals -----------------------------------------
+
+
+def daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned records and distinct visitors per arrival day."""
+    return analytics.daily_arrivals(cleaned_arrivals(spark, tables_dir))
+
+
+def distinct_visitor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitor attribute combinations of the cleaned arrivals."""
+    return analytics.distinct_visitor_rows(cleaned_arrivals(spark, tables_dir))
+
+
+def visitor_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitor ids whose cleaned rows disagree on age, gender or occupation."""
+    return analytics.visitor_conflicts(cleaned_arrivals(spark, tables_dir))
+
+
+def conform_address_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned arrivals with unlisted state codes sent to '99'."""
+    address = build_code_lookup(read_table(spark, tables_dir, "code_list_lines"), "address")
+    return analytics.conform_codes(cleaned_arrivals(spark, tables_dir), "i94addr", address, "address_code", "99")
+
+
+# --- Lookups -------------------------------------------------------------------------
+
+
+def _code_lookup(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
+    return build_code_lookup(read_table(spark, tables_dir, "code_list_lines"), list_name)
+
+
+def build_mode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel-mode dimension from its code list."""
+    return _code_lookup(spark, tables_dir, "mode")
+
+
+def build_location_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country dimension from its code list."""
+    return _code_lookup(spark, tables_dir, "location")
+
+
+def build_port_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port-of-entry dimension from its code list."""
+    return _code_lookup(spark, tables_dir, "port")
+
+
+def build_address_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State address dimension from its code list."""
+    return _code_lookup(spark, tables_dir, "address")
+
+
+def build_visa_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visa category dimension from its code list."""
+    return _code_lookup(spark, tables_dir, "visa")
+
+
+def build_airline_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline dimension from the airline CSV text."""
+    return codelists.build_airline_lookup(read_table(spark, tables_dir, "airline_csv_lines"))
+
+
+def extract_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code lists cut out of the label dictionary."""
+    return codelists.extract_code_lists(read_table(spark, tables_dir, "dictionary_lines"))
+
+
+def slice_code_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and labels cut at the fixed positions of the per-list scripts."""
+    return codelists.slice_code_list(read_table(spark, tables_dir, "code_list_lines"))
+
+
+def normalize_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Port and airline lookups keyed by normalized codes."""
+    return codelists.normalize_code_keys(
+        _code_lookup(spark, tables_dir, "port"), build_airline_lookup(spark, tables_dir)
+    )
