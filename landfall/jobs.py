@@ -16,13 +16,25 @@ lazily; `backfill_star` writes the same tables and `tests/` check both agree.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landfall.operators import codelists
-from landfall.operators.cleaning import clean_arrivals
+from landfall.model import CLEANED_COLUMNS, FACT_COLUMNS, LOOKUP_TABLE_NAMES, STAGED_COLUMNS, STAR_TABLE_NAMES, STAR_TABLES
+from landfall.operators import cleaning, codelists, quality
 from landfall.operators.codelists import build_code_lookup
-from landfall.plans import analytics
-from landfall.plans.star import Star
-from landfall.sources.arrivals import read_raw_arrivals
+from landfall.plans import analytics, warehouse
+from landfall.plans.cleaned_store import clean_to_storage, merge_new_filings
+from landfall.plans.star import Star, build_lookups
+from landfall.plans.warehouse import Warehouse, load_dates, load_facts, load_visitors, seed_visitors, stage_days
+from landfall.session import new_scratch_dir
+from landfall.sources.arrivals import read_cleaned, read_raw_arrivals
+from landfall.sources.json_lookups import (
+    export_json_lines,
+    read_json_by_name,
+    read_json_mapped,
+    read_json_paths,
+    write_json_paths,
+)
+from landfall.sources.landing import land_parquet
 
 FULL_YEAR = ("20160101", "20161231")
 
@@ -38,7 +50,7 @@ def raw_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaned_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned arrivals, computed (not stored) from the raw table."""
-    return clean_arrivals(raw_arrivals(spark, tables_dir))
+    return cleaning.clean_arrivals(raw_arrivals(spark, tables_dir))
 
 
 def full_star(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0],
@@ -222,3 +234,281 @@ def normalize_code_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codelists.normalize_code_keys(
         _code_lookup(spark, tables_dir, "port"), build_airline_lookup(spark, tables_dir)
     )
+
+
+# --- Cleaning, landing and merging --------------------------------------------
+
+
+def _cleaned_on_storage(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Clean the raw table into a partitioned dataset at `root` and read it back."""
+    clean_to_storage(raw_arrivals(spark, tables_dir), root)
+    return read_cleaned(spark, root)
+
+
+def clean_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every raw record into the day-partitioned dataset and read it back."""
+    root = new_scratch_dir(spark, "cleaned")
+    return _cleaned_on_storage(spark, tables_dir, root).select(*CLEANED_COLUMNS)
+
+
+def land_raw_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw records as a Parquet copy and read them back."""
+    root = new_scratch_dir(spark, "landed")
+    return land_parquet(spark, raw_arrivals(spark, tables_dir), root)
+
+
+def clean_new_filings(spark: SparkSession, tables_dir: str, cutoff: str = "20160630") -> DataFrame:
+    """Clean the records filed up to the cutoff, then merge every later (or undated) filing."""
+    root = new_scratch_dir(spark, "cleaned")
+    raw = raw_arrivals(spark, tables_dir)
+    filed_by_cutoff = F.col("dtadfile").isNotNull() & (F.col("dtadfile") <= cutoff)
+    clean_to_storage(raw.where(filed_by_cutoff), root)
+    merge_new_filings(spark, raw.where(~filed_by_cutoff | F.col("dtadfile").isNull()), root)
+    return read_cleaned(spark, root).select(*CLEANED_COLUMNS)
+
+
+def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw, cleaned and removed records per arrival day."""
+    return analytics.duplicate_report(raw_arrivals(spark, tables_dir), cleaned_arrivals(spark, tables_dir))
+
+
+def late_arrival_days(spark: SparkSession, tables_dir: str, load_date: str = "20160915") -> DataFrame:
+    """Arrival days that received records filed after the load date."""
+    return analytics.late_arrival_days(raw_arrivals(spark, tables_dir), load_date)
+
+
+def sample_arrivals_by_day(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                           seed: int = 7) -> DataFrame:
+    """A 1% uniform sample of the cleaned records, the same for the same seed."""
+    return analytics.sample_rows(cleaned_arrivals(spark, tables_dir), fraction, seed)
+
+
+# --- Loading the star -----------------------------------------------------------
+
+
+def _lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return build_lookups(read_table(spark, tables_dir, "code_list_lines"),
+                         read_table(spark, tables_dir, "airline_csv_lines"))
+
+
+def _fresh_warehouse(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, DataFrame]:
+    """A new warehouse and the cleaned dataset on storage, both under a fresh scratch folder."""
+    root = new_scratch_dir(spark, "star")
+    cleaned = _cleaned_on_storage(spark, tables_dir, f"{root}/cleaned")
+    return Warehouse(spark, f"{root}/warehouse"), cleaned
+
+
+def _fact_columns(df: DataFrame) -> DataFrame:
+    return df.select(*FACT_COLUMNS)
+
+
+def create_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the star's ten tables in a new warehouse and list their columns."""
+    wh = Warehouse(spark, new_scratch_dir(spark, "star"))
+    wh.create_tables()
+    rows = [
+        (t, c.name, c.dataType, bool(c.isPartition))
+        for t in STAR_TABLES
+        for c in spark.catalog.listColumns(t, wh.database)
+    ]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, partition boolean")
+
+
+def stage_day(spark: SparkSession, tables_dir: str, day: str = "20160401") -> DataFrame:
+    """Stage one arrival day; returns the staging table's rows for the day."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    return stage_days(wh, cleaned, days=[day]).select(*STAGED_COLUMNS)
+
+
+def load_fact_day(spark: SparkSession, tables_dir: str, day: str = "20160401") -> DataFrame:
+    """Stage one day and load its facts with stable ids; returns the day's facts."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    staged = stage_days(wh, cleaned, days=[day])
+    return _fact_columns(load_facts(wh, staged, days=[day]))
+
+
+def load_visitor_dimension(spark: SparkSession, tables_dir: str, day: str = "20160401") -> DataFrame:
+    """Append the day's new visitors to the stored visitor dimension; returns the dimension."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    seed_visitors(wh, read_table(spark, tables_dir, "stored_visitors"))
+    load_visitors(wh, stage_days(wh, cleaned, days=[day]))
+    return wh.table("dim_visitor")
+
+
+def load_time_dimension(spark: SparkSession, tables_dir: str, day: str = "20160401") -> DataFrame:
+    """Add the day's arrival and departure dates to an empty time dimension; returns it."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    load_dates(wh, stage_days(wh, cleaned, days=[day]))
+    return wh.table("dim_time")
+
+
+def load_lookups_if_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the six lookup tables of a new warehouse; reports what was loaded."""
+    wh = Warehouse(spark, new_scratch_dir(spark, "star"))
+    return warehouse.load_lookups_if_empty(wh, _lookups(spark, tables_dir))
+
+
+def load_star_day(spark: SparkSession, tables_dir: str, day: str = "20160401") -> DataFrame:
+    """The whole daily star load for one day; returns the day's facts."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    result = warehouse.load_star_day(wh, cleaned, _lookups(spark, tables_dir), day,
+                                     read_table(spark, tables_dir, "stored_visitors"))
+    return _fact_columns(result.facts)
+
+
+def backfilled_warehouse(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0],
+                         last_day: str = FULL_YEAR[1]) -> Warehouse:
+    """A new warehouse holding the star a backfill of the range builds."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    warehouse.backfill_star(wh, cleaned, _lookups(spark, tables_dir), first_day, last_day,
+                            read_table(spark, tables_dir, "stored_visitors"))
+    return wh
+
+
+def backfill_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every day of 2016; returns the loaded facts."""
+    wh = backfilled_warehouse(spark, tables_dir)
+    return _fact_columns(wh.table("fact_visit_event"))
+
+
+def reload_late_days(spark: SparkSession, tables_dir: str, load_date: str = "20160915") -> DataFrame:
+    """Backfill with the records filed by the load date, then reload the days that got late records."""
+    root = new_scratch_dir(spark, "star")
+    raw = raw_arrivals(spark, tables_dir)
+    lookups = _lookups(spark, tables_dir)
+    stored = read_table(spark, tables_dir, "stored_visitors")
+    wh = Warehouse(spark, f"{root}/warehouse")
+
+    clean_to_storage(raw.where(F.col("dtadfile").isNotNull() & (F.col("dtadfile") <= load_date)),
+                     f"{root}/cleaned_on_time")
+    warehouse.backfill_star(wh, read_cleaned(spark, f"{root}/cleaned_on_time"), lookups,
+                            FULL_YEAR[0], load_date, stored)
+
+    late_days = sorted(r[0] for r in analytics.late_arrival_days(raw, load_date).select("date").collect())
+    clean_to_storage(raw, f"{root}/cleaned_all")
+    result = warehouse.load_days(wh, read_cleaned(spark, f"{root}/cleaned_all"), lookups, days=late_days,
+                                 fail_on_check=False)
+    return _fact_columns(result.facts)
+
+
+def rebuild_visitor_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the visitor dimension from all cleaned records; returns it."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    warehouse.rebuild_visitor_dimension(wh, cleaned)
+    return wh.table("dim_visitor")
+
+
+def rebuild_time_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the time dimension from all cleaned records; returns it."""
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    warehouse.rebuild_time_dimension(wh, cleaned)
+    return wh.table("dim_time")
+
+
+# --- Checks and reports on the loaded star ---------------------------------------------
+
+
+def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the nine star tables after the 2016 backfill."""
+    star = full_star(spark, tables_dir)
+    tables = {n: star.table(n) for n in STAR_TABLE_NAMES if n != "fact_visit_event"}
+    tables["fact_visit_event"] = star.visits
+    return quality.check_not_empty(spark, tables)
+
+
+def check_visitor_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of the 2016 star that match no visitor row or several."""
+    star = full_star(spark, tables_dir)
+    return quality.check_visitor_match(star.visits, star.dim_visitor)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan facts per foreign key of the 2016 star."""
+    star = full_star(spark, tables_dir)
+    return quality.check_foreign_keys(spark, star.visits, {n: star.table(n) for n in STAR_TABLE_NAMES[:-1]})
+
+
+def orphan_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact code of the 2016 star without a dimension row, with its fact count."""
+    star = full_star(spark, tables_dir)
+    return quality.foreign_key_orphans(star.visits, {n: star.table(n) for n in STAR_TABLE_NAMES[:-1]})
+
+
+def check_column_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NOT NULL and text-length violations per column of the backfilled star."""
+    wh = backfilled_warehouse(spark, tables_dir)
+    return quality.check_column_rules(wh.tables())
+
+
+def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated primary-key values per table of the backfilled star."""
+    wh = backfilled_warehouse(spark, tables_dir)
+    return quality.check_primary_keys(wh.tables())
+
+
+def denormalize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact of the backfilled star with its foreign keys resolved."""
+    t = backfilled_warehouse(spark, tables_dir).tables()
+    return analytics.denormalize_visits(
+        t["fact_visit_event"], t["dim_visitor"], t["dim_location"], t["dim_port"], t["dim_address"],
+        t["dim_mode"], t["dim_visa"], t["dim_airline"], t["dim_time"],
+    )
+
+
+def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows against loaded facts per day for the 2016 star."""
+    star = full_star(spark, tables_dir)
+    return analytics.reconcile_row_counts(star.cleaned, star.visits)
+
+
+# --- Lookup exports -------------------------------------------------------------
+
+
+def export_lookups_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the six lookups as JSON Lines (skipping existing exports) and read them back by name."""
+    root = new_scratch_dir(spark, "exports")
+    lookups = _lookups(spark, tables_dir)
+    parts = []
+    for table in LOOKUP_TABLE_NAMES:
+        path = f"{root}/{table}.json"
+        export_json_lines(lookups[table], path, single_file=(table == "dim_airline"))
+        back = read_json_by_name(spark, path, STAR_TABLES[table]["schema"])
+        key, label = (("iata_designator", "airline_name") if table == "dim_airline"
+                      else back.columns[:2])
+        parts.append(back.select(F.lit(table).alias("lookup"), F.col(key).cast("string").alias("code"),
+                                 F.col(label).alias("label")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_lookup_json_mapped(spark: SparkSession, tables_dir: str, skip_lines: int = 0) -> DataFrame:
+    """Export the mode lookup, write its field mapping, and read the export through the mapping."""
+    root = new_scratch_dir(spark, "exports")
+    schema = STAR_TABLES["dim_mode"]["schema"]
+    export_json_lines(_lookups(spark, tables_dir)["dim_mode"], f"{root}/dim_mode.json")
+    write_json_paths(spark, [f"$.{f.name}" for f in schema.fields], f"{root}/dim_mode.jsonpaths")
+    paths = read_json_paths(spark, f"{root}/dim_mode.jsonpaths")
+    return read_json_mapped(spark, f"{root}/dim_mode.json", schema, paths, skip_lines)
+
+
+# --- Approximate answers -----------------------------------------------------------
+
+
+def approx_port_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct visitors per port for 2016."""
+    star = full_star(spark, tables_dir)
+    return analytics.approx_port_visitors(star.visits, star.dim_time, 2016)
+
+
+def approx_stay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate stay percentiles per visa code for 2016."""
+    star = full_star(spark, tables_dir)
+    return analytics.approx_stay_quantiles(star.visits, star.dim_time, 2016)
+
+
+def approx_top_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airlines with at least 1% of 2016's airline arrivals."""
+    star = full_star(spark, tables_dir)
+    return analytics.approx_top_airlines(star.visits, star.dim_time, 2016)

@@ -82,6 +82,11 @@ def cleaned_columns() -> list[Column]:
     return [exprs[c].alias(c) for c in CLEANED_COLUMNS]
 
 
+def cleaned_date() -> Column:
+    """The yyyyMMdd arrival date a raw record gets when cleaned ('19000101' when unknown)."""
+    return sas_days_to_text(int_or_sentinel("arrdate", INT_SENTINELS["arrdate"]))
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Clean each raw record, without deduplicating (used per batch by the stream jobs)."""
     return raw.select(*cleaned_columns())

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import stay_days
+from landfall.functions.dates import sas_days_to_date, stay_days
 from landfall.model import MISSING_DATE_TEXT, STAY_BUCKETS, UNKNOWN_PORT_CODES
+from landfall.operators.cleaning import cleaned_date
 
 MISSING_DATE_KEY = int(MISSING_DATE_TEXT)
 
@@ -410,3 +411,98 @@ def conform_codes(df: DataFrame, column: str, lookup: DataFrame, lookup_key: str
     joined = df.join(_small(keys), F.col(column) == F.col("_code"), "left")
     conformed = F.when(F.col("_known"), F.col(column)).otherwise(F.lit(other))
     return joined.select(*[conformed.alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+# --- Reports over the raw records ------------------------------------------
+
+
+def duplicate_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Raw rows, cleaned rows and rows removed as duplicates, per cleaned arrival date."""
+    raw_days = raw.groupBy(cleaned_date().alias("date")).agg(F.count(F.lit(1)).alias("raw_rows"))
+    clean_days = cleaned.groupBy("date").agg(F.count(F.lit(1)).alias("clean_rows"))
+    return clean_days.join(raw_days, "date").select(
+        "date", "raw_rows", "clean_rows", (F.col("raw_rows") - F.col("clean_rows")).alias("removed_rows")
+    )
+
+
+def late_arrival_days(raw: DataFrame, load_date: str = "20160915") -> DataFrame:
+    """Arrival days on or before the load date that received records filed after it.
+
+    A record without arrival day or filing date is never late. Reports the
+    late records per day (copies included) and their first and last filing.
+    """
+    day = F.date_format(sas_days_to_date("arrdate"), "yyyyMMdd")
+    late = raw.select(day.alias("date"), "dtadfile").where(
+        F.col("date").isNotNull() & F.col("dtadfile").isNotNull()
+        & (F.col("dtadfile") > load_date) & (F.col("date") <= load_date)
+    )
+    return late.groupBy("date").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.min("dtadfile").alias("first_filed"),
+        F.max("dtadfile").alias("last_filed"),
+    )
+
+
+# --- Approximate answers and samples ------------------------------------------
+
+
+def approx_port_visitors(visits: DataFrame, dim_time: DataFrame, year: int = 2016,
+                         relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct visitors per port for the year's arrivals.
+
+    HyperLogLog++ sketches: each task keeps a fixed-size sketch per port and
+    only sketches are shuffled, so memory stays bounded however many visitors
+    a port has. A 1% standard error keeps estimates well inside 5%.
+    """
+    return (
+        arrivals_in(visits, dim_time, year)
+        .groupBy("port_code")
+        .agg(F.approx_count_distinct("visitor_id", rsd=relative_error).cast("double").alias("visitors_estimate"))
+    )
+
+
+def approx_stay_quantiles(visits: DataFrame, dim_time: DataFrame, year: int = 2016,
+                          accuracy: int = 10000) -> DataFrame:
+    """Exact count and approximate 50th, 90th and 99th percentile stay per visa code.
+
+    Greenwald-Khanna summaries merged across tasks; the rank error is at most
+    n / accuracy, far below the 1% allowed.
+    """
+    stays = valid_stays(arrivals_in(visits, dim_time, year))
+    q = F.percentile_approx("stay", [0.5, 0.9, 0.99], accuracy)
+    return stays.groupBy("visa_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "visa_id",
+        "n",
+        F.col("_q")[0].cast("double").alias("p50"),
+        F.col("_q")[1].cast("double").alias("p90"),
+        F.col("_q")[2].cast("double").alias("p99"),
+    )
+
+
+def approx_top_airlines(visits: DataFrame, dim_time: DataFrame, year: int = 2016,
+                        min_share: float = 0.01) -> DataFrame:
+    """Airlines carrying at least `min_share` of the year's airline arrivals, with their counts.
+
+    Per-airline counts use partial aggregation, so they are exact and cheap;
+    the total is one extra row joined to every airline's count.
+    """
+    flown = arrivals_in(visits, dim_time, year).where(F.col("airline_iata") != "unknown")
+    counts = flown.groupBy("airline_iata").agg(F.count(F.lit(1)).alias("arrivals_estimate"))
+    total = counts.agg(F.sum("arrivals_estimate").alias("_n")).withColumn("_k", F.lit(1))
+    return (
+        counts.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
+        .where(F.col("arrivals_estimate") >= F.col("_n") * F.lit(min_share))
+        .select("airline_iata", "arrivals_estimate")
+    )
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row independently with probability `fraction`, the same rows for the same seed.
+
+    The choice hashes the row's values with the seed, so it does not depend
+    on partitioning or row order and re-running a lost task keeps the same rows.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed))
+    unit = (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
+    return df.where(unit < F.lit(fraction))

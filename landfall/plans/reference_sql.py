@@ -528,3 +528,87 @@ keyed AS (
 )
 SELECT list_name, key, arg_max(label, line_no) AS label FROM keyed
 WHERE key IS NOT NULL AND key <> '' GROUP BY list_name, key"""
+
+CLEAN_NEW_FILINGS_SQL = CLEAN_ARRIVALS_SQL
+
+RELOAD_LATE_DAYS_SQL = _WITH_STAR + """,
+late AS (
+  SELECT DISTINCT strftime(DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER), '%Y%m%d') AS date
+  FROM arrivals_raw
+  WHERE arrdate IS NOT NULL AND NOT isnan(arrdate) AND dtadfile IS NOT NULL AND dtadfile > '20160915'
+    AND strftime(DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER), '%Y%m%d') <= '20160915'
+)
+SELECT * FROM fact WHERE CAST(arrdate_id AS VARCHAR) IN (SELECT date FROM late)"""
+
+CHECK_COLUMN_RULES_SQL = _WITH_STAR + """,
+rules AS (
+  SELECT 'not_null' AS "check", 'dim_mode' AS table_name, 'mode_id' AS column_name,
+    count(*) FILTER (WHERE mode_id IS NULL) AS observed FROM dim_mode
+  UNION ALL SELECT 'not_null', 'dim_mode', 'mode_name', count(*) FILTER (WHERE mode_name IS NULL) FROM dim_mode
+  UNION ALL SELECT 'max_length', 'dim_mode', 'mode_name', count(*) FILTER (WHERE octet_length(encode(mode_name)) > 256) FROM dim_mode
+  UNION ALL SELECT 'not_null', 'dim_location', 'location_id', count(*) FILTER (WHERE location_id IS NULL) FROM dim_location
+  UNION ALL SELECT 'not_null', 'dim_location', 'location_name', count(*) FILTER (WHERE location_name IS NULL) FROM dim_location
+  UNION ALL SELECT 'max_length', 'dim_location', 'location_name', count(*) FILTER (WHERE octet_length(encode(location_name)) > 256) FROM dim_location
+  UNION ALL SELECT 'not_null', 'dim_port', 'port_code', count(*) FILTER (WHERE port_code IS NULL) FROM dim_port
+  UNION ALL SELECT 'max_length', 'dim_port', 'port_code', count(*) FILTER (WHERE octet_length(encode(port_code)) > 256) FROM dim_port
+  UNION ALL SELECT 'not_null', 'dim_port', 'port_name', count(*) FILTER (WHERE port_name IS NULL) FROM dim_port
+  UNION ALL SELECT 'max_length', 'dim_port', 'port_name', count(*) FILTER (WHERE octet_length(encode(port_name)) > 256) FROM dim_port
+  UNION ALL SELECT 'not_null', 'dim_address', 'address_code', count(*) FILTER (WHERE address_code IS NULL) FROM dim_address
+  UNION ALL SELECT 'max_length', 'dim_address', 'address_code', count(*) FILTER (WHERE octet_length(encode(address_code)) > 256) FROM dim_address
+  UNION ALL SELECT 'not_null', 'dim_address', 'address_name', count(*) FILTER (WHERE address_name IS NULL) FROM dim_address
+  UNION ALL SELECT 'max_length', 'dim_address', 'address_name', count(*) FILTER (WHERE octet_length(encode(address_name)) > 256) FROM dim_address
+  UNION ALL SELECT 'not_null', 'dim_visa', 'visa_id', count(*) FILTER (WHERE visa_id IS NULL) FROM dim_visa
+  UNION ALL SELECT 'not_null', 'dim_visa', 'visa_category', count(*) FILTER (WHERE visa_category IS NULL) FROM dim_visa
+  UNION ALL SELECT 'max_length', 'dim_visa', 'visa_category', count(*) FILTER (WHERE octet_length(encode(visa_category)) > 256) FROM dim_visa
+  UNION ALL SELECT 'max_length', 'dim_airline', 'airline_name', count(*) FILTER (WHERE octet_length(encode(airline_name)) > 256) FROM dim_airline
+  UNION ALL SELECT 'not_null', 'dim_airline', 'iata_designator', count(*) FILTER (WHERE iata_designator IS NULL) FROM dim_airline
+  UNION ALL SELECT 'max_length', 'dim_airline', 'iata_designator', count(*) FILTER (WHERE octet_length(encode(iata_designator)) > 256) FROM dim_airline
+  UNION ALL SELECT 'max_length', 'dim_airline', 'digit_code', count(*) FILTER (WHERE octet_length(encode(digit_code)) > 256) FROM dim_airline
+  UNION ALL SELECT 'max_length', 'dim_airline', 'icao_designator', count(*) FILTER (WHERE octet_length(encode(icao_designator)) > 256) FROM dim_airline
+  UNION ALL SELECT 'max_length', 'dim_airline', 'country_or_territory', count(*) FILTER (WHERE octet_length(encode(country_or_territory)) > 256) FROM dim_airline
+  UNION ALL SELECT 'not_null', 'dim_visitor', 'visitor_id', count(*) FILTER (WHERE visitor_id IS NULL) FROM dim_visitor
+  UNION ALL SELECT 'not_null', 'dim_visitor', 'age', count(*) FILTER (WHERE age IS NULL) FROM dim_visitor
+  UNION ALL SELECT 'max_length', 'dim_visitor', 'gender', count(*) FILTER (WHERE octet_length(encode(gender)) > 256) FROM dim_visitor
+  UNION ALL SELECT 'max_length', 'dim_visitor', 'occup', count(*) FILTER (WHERE octet_length(encode(occup)) > 256) FROM dim_visitor
+  UNION ALL SELECT 'not_null', 'dim_time', 'time_id', count(*) FILTER (WHERE time_id IS NULL) FROM dim_time
+  UNION ALL SELECT 'not_null', 'dim_time', 'time_year', count(*) FILTER (WHERE time_year IS NULL) FROM dim_time
+  UNION ALL SELECT 'not_null', 'dim_time', 'time_month', count(*) FILTER (WHERE time_month IS NULL) FROM dim_time
+  UNION ALL SELECT 'not_null', 'dim_time', 'time_day', count(*) FILTER (WHERE time_day IS NULL) FROM dim_time
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'event_id', count(*) FILTER (WHERE event_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'visitor_id', count(*) FILTER (WHERE visitor_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'cit_id', count(*) FILTER (WHERE cit_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'res_id', count(*) FILTER (WHERE res_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'port_code', count(*) FILTER (WHERE port_code IS NULL) FROM fact
+  UNION ALL SELECT 'max_length', 'fact_visit_event', 'port_code', count(*) FILTER (WHERE octet_length(encode(port_code)) > 256) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'address_code', count(*) FILTER (WHERE address_code IS NULL) FROM fact
+  UNION ALL SELECT 'max_length', 'fact_visit_event', 'address_code', count(*) FILTER (WHERE octet_length(encode(address_code)) > 256) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'mode_id', count(*) FILTER (WHERE mode_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'visa_id', count(*) FILTER (WHERE visa_id IS NULL) FROM fact
+  UNION ALL SELECT 'max_length', 'fact_visit_event', 'visatype', count(*) FILTER (WHERE octet_length(encode(visatype)) > 256) FROM fact
+  UNION ALL SELECT 'max_length', 'fact_visit_event', 'fltno', count(*) FILTER (WHERE octet_length(encode(fltno)) > 256) FROM fact
+  UNION ALL SELECT 'max_length', 'fact_visit_event', 'airline_iata', count(*) FILTER (WHERE octet_length(encode(airline_iata)) > 256) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'arrdate_id', count(*) FILTER (WHERE arrdate_id IS NULL) FROM fact
+  UNION ALL SELECT 'not_null', 'fact_visit_event', 'depdate_id', count(*) FILTER (WHERE depdate_id IS NULL) FROM fact
+)
+SELECT "check", table_name, column_name, observed, observed = 0 AS passed FROM rules"""
+
+STREAM_CLEAN_ARRIVALS_SQL = CLEAN_ARRIVALS_SQL
+
+STREAM_LOAD_FACTS_SQL = BACKFILL_STAR_SQL
+
+STREAM_ARRIVAL_TIMELINESS_SQL = """
+WITH marked AS (
+  SELECT
+    CASE WHEN arrdate IS NULL OR isnan(arrdate) THEN '19000101'
+         ELSE strftime(DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER), '%Y%m%d') END AS date,
+    COALESCE(date_diff('day', DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER),
+                       TRY_CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE)) <= 7, false) AS on_time
+  FROM arrivals_raw
+)
+SELECT date, count(*) FILTER (WHERE on_time) AS on_time_rows, count(*) FILTER (WHERE NOT on_time) AS late_rows
+FROM marked GROUP BY date"""
+
+STREAM_PORT_VISITORS_SQL = _WITH_CLEANED + """
+SELECT CAST(substr(date, 1, 4) AS INTEGER) AS year, CAST(substr(date, 5, 2) AS INTEGER) AS month,
+  i94port AS port_code, count(*) AS arrivals, count(DISTINCT cicid) AS visitors
+FROM cleaned WHERE date <> '19000101' GROUP BY ALL"""
