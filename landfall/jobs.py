@@ -309,7 +309,7 @@ def create_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [
         (t, c.name, c.dataType, bool(c.isPartition))
         for t in STAR_TABLES
-        for c in spark.catalog.listColumns(t, wh.database)
+        for c in spark.catalog.listColumns(f"{wh.database}.{t}")
     ]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, partition boolean")
 
