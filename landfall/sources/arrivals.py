@@ -23,13 +23,12 @@ def read_raw_arrivals(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 
 
 def scan_parquet_folder(spark: SparkSession, folder: str, name_glob: str = "*parquet") -> DataFrame:
-    """Read the entries of one folder whose names match the glob, without recursing."""
-    return (
-        spark.read.option("pathGlobFilter", name_glob)
-        .option("recursiveFileLookup", "false")
-        .option("mergeSchema", "true")
-        .parquet(folder)
-    )
+    """Read, in one scan, the entries of one folder whose names match the glob.
+
+    Entries may be Parquet files or folders of part files; entries deeper
+    down are not matched, and other entries are ignored.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(f"{folder.rstrip('/')}/{name_glob}")
 
 
 def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
