@@ -1,0 +1,66 @@
+"""Reading raw arrival records from SAS files (sas7bdat or transport/XPORT) with Spark.
+
+Spark has no SAS reader, and SAS files cannot be split, so each file is read
+whole by one task: a `binaryFile` scan gives one row per file, the rows are
+spread one file per partition, and `mapInPandas` decodes each file with
+pandas' SAS reader in chunks, yielding Arrow batches in the raw schema. The
+work therefore grows across executors with the number of files. A file must
+fit in one binary value (under 2 GB) and in one task's memory.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from landfall.model import RAW_ARRIVAL_SCHEMA
+
+CHUNK_ROWS = 100_000
+
+# pandas decodes the transport format's IBM zero (all zero bytes) as 2**-260.
+_XPORT_ZERO = 2.0**-260
+
+
+def _decode_files(schema: T.StructType, chunk_rows: int):
+    names = schema.fieldNames()
+    text_cols = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                fmt = "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+                reader = pd.read_sas(io.BytesIO(content), format=fmt, encoding="latin-1", chunksize=chunk_rows)
+                for chunk in reader:
+                    chunk.columns = [c.lower() for c in chunk.columns]
+                    out = pd.DataFrame({n: chunk[n] if n in chunk else None for n in names})
+                    numeric = [n for n in names if n not in text_cols and n in chunk]
+                    if fmt == "xport":
+                        out[numeric] = out[numeric].mask(out[numeric] == _XPORT_ZERO, 0.0)
+                    # SAS has one numeric missing value; it reads as null.
+                    out[numeric] = out[numeric].astype(object).where(out[numeric].notna(), None)
+                    for c in text_cols:
+                        out[c] = out[c].astype(object).where(out[c].notna(), None)
+                        out[c] = out[c].map(lambda v: (v.rstrip() or None) if isinstance(v, str) else v)
+                    yield out
+
+    return decode
+
+
+def scan_sas_files(spark: SparkSession, path: str, name_glob: str = "*.sas7bdat",
+                   schema: T.StructType = RAW_ARRIVAL_SCHEMA, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Read every SAS file matching `name_glob` under `path` into rows of `schema`.
+
+    Columns are matched by lower-cased name; columns a file lacks are null.
+    SAS pads text with trailing blanks, which are removed; SAS stores missing
+    text as blanks, so blank text reads as null. A missing number reads as
+    null (SAS does not tell null from NaN).
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(path)
+    n_files = files.select("path").count()
+    one_per_task = files.select("path", "content").repartitionByRange(max(n_files, 1), F.col("path"))
+    return one_per_task.mapInPandas(_decode_files(schema, chunk_rows), schema)

@@ -1,0 +1,30 @@
+"""The SAS reader on transport files built by the test, compared with the rows written."""
+
+from rows import BASE, FIELDS, raw_row
+from xport import write_xport
+
+from landfall.model import RAW_ARRIVAL_SCHEMA
+from landfall.sources.sas import scan_sas_files
+
+
+def _layout():
+    layout = []
+    for field in RAW_ARRIVAL_SCHEMA.fields:
+        kind = "num" if field.dataType.simpleString() == "double" else "char"
+        layout.append((field.name, kind, 8 if kind == "num" else 12))
+    return layout
+
+
+def test_sas_files_read_back_one_task_per_file(spark, scratch):
+    first = [raw_row(cicid=1.0, i94bir=3.5), raw_row(cicid=2.0, gender=None, depdate=None)]
+    second = [raw_row(cicid=3.0, i94port="ABC", arrdate=20546.0)]
+    write_xport(f"{scratch}/part1.xpt", _layout(), first)
+    write_xport(f"{scratch}/part2.xpt", _layout(), second)
+    df = scan_sas_files(spark, scratch, "*.xpt")
+    assert df.schema == RAW_ARRIVAL_SCHEMA
+    assert df.rdd.getNumPartitions() == 2
+    got = sorted(df.collect(), key=lambda r: r.cicid)
+    assert [r.cicid for r in got] == [1.0, 2.0, 3.0]
+    assert got[0].i94bir == 3.5 and got[0].admnum == BASE["admnum"]
+    assert got[1].gender is None and got[1].depdate is None
+    assert got[2].i94port == "ABC" and got[2].dtadfile == "20160401"

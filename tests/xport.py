@@ -1,0 +1,68 @@
+"""A small writer of SAS transport (XPORT version 5) files, to build SAS test input."""
+
+from __future__ import annotations
+
+import math
+import struct
+
+
+def _ibm_double(value) -> bytes:
+    """An IEEE double as an 8-byte IBM hexadecimal float; None and NaN give the SAS missing value."""
+    if value is None or (isinstance(value, float) and math.isnan(value)):
+        return b"\x2e" + b"\x00" * 7
+    if value == 0:
+        return b"\x00" * 8
+    sign = 0x80 if value < 0 else 0
+    mantissa, exponent = math.frexp(abs(value))
+    hex_exponent = (exponent + 3) // 4
+    fraction = round(mantissa * 2.0 ** (exponent - 4 * hex_exponent) * 2**56)
+    if fraction >= 2**56:
+        fraction >>= 4
+        hex_exponent += 1
+    return bytes([sign | (hex_exponent + 64)]) + fraction.to_bytes(7, "big")
+
+
+def _card(text: str) -> bytes:
+    raw = text.encode("latin-1")
+    assert len(raw) <= 80
+    return raw.ljust(80, b" ")
+
+
+def _header(kind: str, numbers: str = "0" * 30) -> bytes:
+    return _card(f"HEADER RECORD*******{kind:<8}HEADER RECORD!!!!!!!{numbers}")
+
+
+def write_xport(path: str, columns: list[tuple[str, str, int]], rows: list[tuple]) -> None:
+    """Write rows to an XPORT file; columns are (name, 'num' or 'char', width in bytes)."""
+    stamp = "01JAN16:00:00:00"
+    out = bytearray()
+    out += _header("LIBRARY")
+    out += _card(f"{'SAS':<8}{'SAS':<8}{'SASLIB':<8}{'9.1':<8}{'LINUX':<8}{'':<24}{stamp}")
+    out += _card(stamp)
+    out += _header("MEMBER", "000000000000000001600000000140")
+    out += _header("DSCRPTR")
+    out += _card(f"{'SAS':<8}{'ARRIVALS':<8}{'SASDATA':<8}{'9.1':<8}{'LINUX':<8}{'':<24}{stamp}")
+    out += _card(f"{stamp}{'':<16}{'':<40}{'DATA':<8}")
+    out += _header("NAMESTR", f"000000{len(columns):04d}" + "0" * 20)
+    names = bytearray()
+    position = 0
+    for number, (name, kind, width) in enumerate(columns, start=1):
+        names += struct.pack(
+            ">hhhh8s40s8shhh2s8shhi52s",
+            1 if kind == "num" else 2, 0, width, number,
+            name.upper().encode().ljust(8), b" " * 40, b" " * 8, 0, 0, 0, b"  ", b" " * 8, 0, 0, position,
+            b"\x00" * 52,
+        )
+        position += width
+    out += names + b" " * (-len(names) % 80)
+    out += _header("OBS")
+    data = bytearray()
+    for row in rows:
+        for (_, kind, width), value in zip(columns, row):
+            if kind == "num":
+                data += _ibm_double(value)
+            else:
+                data += ("" if value is None else value).encode("latin-1")[:width].ljust(width, b" ")
+    out += data + b" " * (-len(data) % 80)
+    with open(path, "wb") as fh:
+        fh.write(bytes(out))
