@@ -56,8 +56,10 @@ def cleaned_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_star(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0],
               last_day: str = FULL_YEAR[1]) -> Star:
     """The star a backfill of the day range builds from the folder's tables."""
+    raw = raw_arrivals(spark, tables_dir)
     return Star(
-        cleaned=cleaned_arrivals(spark, tables_dir),
+        cleaned=cleaning.clean_arrivals(raw),
+        cleaned_with_copies=cleaning.clean_rows(raw),
         code_lines=read_table(spark, tables_dir, "code_list_lines"),
         airline_lines=read_table(spark, tables_dir, "airline_csv_lines"),
         stored_visitors=read_table(spark, tables_dir, "stored_visitors"),

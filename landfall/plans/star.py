@@ -131,7 +131,13 @@ class Star:
 
     `stored_visitors` is the visitor dimension before the load. Dimensions
     other than visitors and time are the lookups. `visits` is the fact table
-    without event ids; `fact_visit_event` adds them.
+    without event ids; `fact_visit_event` adds them, and needs `cleaned` to
+    be a deterministic scan (the stored cleaned dataset) for stable numbers.
+
+    `cleaned_with_copies`, when given, holds the same cleaned rows before
+    deduplication. The visitor and time dimensions only take a minimum or the
+    distinct dates per key, which copies cannot change, so they are built
+    from it and skip the full-row deduplication shuffle.
     """
 
     cleaned: DataFrame
@@ -140,11 +146,17 @@ class Star:
     stored_visitors: DataFrame
     first_day: str = "20160101"
     last_day: str = "20161231"
+    cleaned_with_copies: DataFrame | None = None
 
     @cached_property
     def staged(self) -> DataFrame:
         return staged_rows(self.cleaned, self.first_day, self.last_day)
 
+    @cached_property
+    def staged_with_copies(self) -> DataFrame:
+        source = self.cleaned if self.cleaned_with_copies is None else self.cleaned_with_copies
+        return staged_rows(source, self.first_day, self.last_day)
+
     @cached_property
     def visits(self) -> DataFrame:
         return visits_from_staged(self.staged)
@@ -160,11 +172,11 @@ class Star:
     @cached_property
     def dim_visitor(self) -> DataFrame:
         stored = conform_to_schema(self.stored_visitors, "dim_visitor")
-        return stored.unionByName(conform_to_schema(new_visitors(self.staged, stored), "dim_visitor"))
+        return stored.unionByName(conform_to_schema(new_visitors(self.staged_with_copies, stored), "dim_visitor"))
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return time_rows(self.staged)
+        return time_rows(self.staged_with_copies)
 
     def table(self, name: str) -> DataFrame:
         if name in self.lookups:
