@@ -39,3 +39,9 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder path under the scratch root for one run of a job."""
     return f"{scratch_root(spark)}/landfall-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point `DataFrame.checkpoint()` at the shared scratch root when no folder is set yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
