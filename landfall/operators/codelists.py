@@ -122,16 +122,20 @@ def extract_code_lists(
     dictionary: DataFrame,
     document_col: str | None = None,
     comment_blocks: tuple[str, ...] = ("I94VISA",),
+    bucket_lines: int = 1024,
 ) -> DataFrame:
     """Cut the code lists out of a label dictionary: one row per entry line inside a block.
 
     A block opens at `value NAME` (or `value $NAME`) and closes with the first
     entry line ending in ';'; a comment opening with one of `comment_blocks`
-    is a block that closes at '*/'. Output columns: block, line_no, code,
-    label. Repeated keys all appear.
-
-    Blocks are contiguous line ranges within one document, so the line-order
-    windows are partitioned by document (and then by block), never global.
+    is a block that closes at '*/'. A block left open ends before the next
+    opener. Output columns: block, line_no, code, label; repeated keys all
+    appear.
+
+    Only the marker lines (openers and closers, a few per block) are put in
+    line order, per document, to find each block's line range. Entry lines
+    are then matched to ranges by an equi-join on buckets of `bucket_lines`
+    lines plus a range filter, so the bulk of the lines spreads over tasks.
     """
     doc = F.col(document_col) if document_col else F.lit(0)
     comment_pattern = r"^\s*/\*\s*(" + "|".join(comment_blocks) + r")\b"
@@ -145,25 +149,44 @@ def extract_code_lists(
         F.when(value_name != "", value_name).when(comment_name != "", comment_name).alias("_opens"),
         F.when(value_name != "", "value").when(comment_name != "", "comment").alias("_kind"),
         is_entry.alias("_entry"),
+        (is_entry & F.rtrim(line).endswith(";")).alias("_ends_value"),
+        line.contains("*/").alias("_ends_comment"),
         key.alias("code"),
         label.alias("label"),
-        line.alias("_line"),
     )
+
+    markers = lines.where(F.col("_opens").isNotNull() | F.col("_ends_value") | F.col("_ends_comment"))
     upto_here = Window.partitionBy("_doc").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumns(
+    markers = markers.withColumns(
         {
             "_start": F.max(F.when(F.col("_opens").isNotNull(), F.col("line_no"))).over(upto_here),
-            "block": F.last("_opens", ignorenulls=True).over(upto_here),
-            "kind": F.last("_kind", ignorenulls=True).over(upto_here),
+            "_block_kind": F.last("_kind", ignorenulls=True).over(upto_here),
         }
     )
-    closes = F.when(
-        (F.col("kind") == "value") & F.col("_entry") & F.rtrim(F.col("_line")).endswith(";"), F.col("line_no")
-    ).when((F.col("kind") == "comment") & F.col("_line").contains("*/"), F.col("line_no"))
-    in_block = Window.partitionBy("_doc", "_start")
-    lines = lines.withColumn("_end", F.min(closes).over(in_block))
-    inside = F.col("_start").isNotNull() & (F.col("_end").isNull() | (F.col("line_no") <= F.col("_end")))
-    return lines.where(inside & F.col("_entry")).select("block", "line_no", "code", "label")
+    closes = ((F.col("_block_kind") == "value") & F.col("_ends_value")) | (
+        (F.col("_block_kind") == "comment") & F.col("_ends_comment")
+    )
+    ends = markers.where(closes & F.col("_opens").isNull()).groupBy("_doc", "_start").agg(
+        F.min("line_no").alias("_end")
+    )
+    following = Window.partitionBy("_doc").orderBy("line_no")
+    openers = markers.where(F.col("_opens").isNotNull()).select(
+        "_doc", F.col("line_no").alias("_start"), F.col("_opens").alias("block"),
+        (F.lead("line_no").over(following) - 1).alias("_next"),
+    )
+    last_line = lines.groupBy("_doc").agg(F.max("line_no").alias("_last"))
+    blocks = (
+        openers.join(ends, ["_doc", "_start"], "left")
+        .join(last_line, "_doc")
+        .select("_doc", "_start", "block", F.coalesce("_end", "_next", "_last").alias("_end"))
+        .withColumn(
+            "_bucket",
+            F.explode(F.sequence(F.floor(F.col("_start") / bucket_lines), F.floor(F.col("_end") / bucket_lines))),
+        )
+    )
+    entries = lines.where(F.col("_entry")).withColumn("_bucket", F.floor(F.col("line_no") / bucket_lines))
+    inside = (F.col("line_no") > F.col("_start")) & (F.col("line_no") <= F.col("_end"))
+    return entries.join(blocks, ["_doc", "_bucket"]).where(inside).select("block", "line_no", "code", "label")
 
 
 def build_airline_lookup(lines: DataFrame, header_line_no: int = 1) -> DataFrame:

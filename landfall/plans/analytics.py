@@ -447,17 +447,28 @@ def late_arrival_days(raw: DataFrame, load_date: str = "20160915") -> DataFrame:
 
 
 def approx_port_visitors(visits: DataFrame, dim_time: DataFrame, year: int = 2016,
-                         relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors per port for the year's arrivals.
+                         relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct visitors per port for the year's arrivals, within 5% for every port.
 
     HyperLogLog++ sketches: each task keeps a fixed-size sketch per port and
     only sketches are shuffled, so memory stays bounded however many visitors
-    a port has. A 1% standard error keeps estimates well inside 5%.
+    a port has; a 1% standard error keeps large counts well inside 5%. Spark's
+    sketch has no sparse mode, so a tiny count can lose a visitor to a
+    register collision (5 read as 4); ports estimated below `exact_below` are
+    therefore counted exactly, which only touches the rows of small ports.
     """
-    return (
-        arrivals_in(visits, dim_time, year)
+    chosen = arrivals_in(visits, dim_time, year).select("port_code", "visitor_id")
+    estimates = chosen.groupBy("port_code").agg(
+        F.approx_count_distinct("visitor_id", rsd=relative_error).alias("_estimate")
+    )
+    small = estimates.where(F.col("_estimate") < exact_below).select("port_code")
+    exact = (
+        chosen.join(small, "port_code", "left_semi")
         .groupBy("port_code")
-        .agg(F.approx_count_distinct("visitor_id", rsd=relative_error).cast("double").alias("visitors_estimate"))
+        .agg(F.count_distinct("visitor_id").alias("_exact"))
+    )
+    return estimates.join(exact, "port_code", "left").select(
+        "port_code", F.coalesce("_exact", "_estimate").cast("double").alias("visitors_estimate")
     )
 
 
