@@ -514,3 +514,22 @@ def approx_top_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airlines with at least 1% of 2016's airline arrivals."""
     star = full_star(spark, tables_dir)
     return analytics.approx_top_airlines(star.visits, star.dim_time, 2016)
+
+
+# --- Single-purpose pieces of the load ----------------------------------------------
+
+
+def distinct_arrival_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-dimension rows of every distinct arrival date of the cleaned records."""
+    return analytics.arrival_dates(cleaning.clean_rows(raw_arrivals(spark, tables_dir)))
+
+
+def distinct_departure_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-dimension rows of every distinct departure date of the cleaned records."""
+    return analytics.departure_dates(cleaning.clean_rows(raw_arrivals(spark, tables_dir)))
+
+
+def join_fact_visitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2016 facts joined with their visitor rows."""
+    star = full_star(spark, tables_dir)
+    return analytics.join_fact_visitor(star.visits, star.dim_visitor)

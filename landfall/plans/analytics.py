@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import sas_days_to_date, stay_days
+from landfall.functions.dates import date_text_parts, date_text_to_key, sas_days_to_date, stay_days
 from landfall.model import MISSING_DATE_TEXT, STAY_BUCKETS, UNKNOWN_PORT_CODES
 from landfall.operators.cleaning import cleaned_date
 
@@ -517,3 +517,36 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     h = F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed))
     unit = (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
     return df.where(unit < F.lit(fraction))
+
+
+# --- Single-purpose pieces of the load ---------------------------------------------
+
+
+def arrival_dates(cleaned: DataFrame) -> DataFrame:
+    """Distinct arrival dates of the cleaned rows as time-dimension rows, '19000101' included."""
+    return _date_rows(cleaned.select(F.col("arrdate").alias("d")))
+
+
+def departure_dates(cleaned: DataFrame) -> DataFrame:
+    """Distinct departure dates of the cleaned rows as time-dimension rows, '19000101' included."""
+    return _date_rows(cleaned.select(F.col("depdate").alias("d")))
+
+
+def _date_rows(dates: DataFrame) -> DataFrame:
+    year, month, day = date_text_parts("d")
+    return dates.distinct().select(
+        date_text_to_key("d").alias("time_id"), year.alias("time_year"), month.alias("time_month"),
+        day.alias("time_day"),
+    )
+
+
+def join_fact_visitor(visits: DataFrame, dim_visitor: DataFrame) -> DataFrame:
+    """Each fact joined with every visitor row of its id (inner join, so repeated ids repeat facts).
+
+    A shuffle join on visitor_id: the visitor dimension grows with the data,
+    and adaptive skew handling splits a visitor id carried by many facts.
+    """
+    visitors = dim_visitor.select(F.col("visitor_id").cast("int").alias("visitor_id"), "age", "gender", "occup")
+    return visits.join(visitors, "visitor_id").select(
+        "visitor_id", "arrdate_id", "port_code", "age", "gender", "occup"
+    )

@@ -612,3 +612,17 @@ STREAM_PORT_VISITORS_SQL = _WITH_CLEANED + """
 SELECT CAST(substr(date, 1, 4) AS INTEGER) AS year, CAST(substr(date, 5, 2) AS INTEGER) AS month,
   i94port AS port_code, count(*) AS arrivals, count(DISTINCT cicid) AS visitors
 FROM cleaned WHERE date <> '19000101' GROUP BY ALL"""
+
+DISTINCT_ARRIVAL_DATES_SQL = _WITH_CLEANED + """
+SELECT DISTINCT CAST(arrdate AS INTEGER) AS time_id, CAST(substr(arrdate, 1, 4) AS INTEGER) AS time_year,
+  CAST(substr(arrdate, 5, 2) AS INTEGER) AS time_month, CAST(substr(arrdate, 7, 2) AS INTEGER) AS time_day
+FROM cleaned"""
+
+DISTINCT_DEPARTURE_DATES_SQL = _WITH_CLEANED + """
+SELECT DISTINCT CAST(depdate AS INTEGER) AS time_id, CAST(substr(depdate, 1, 4) AS INTEGER) AS time_year,
+  CAST(substr(depdate, 5, 2) AS INTEGER) AS time_month, CAST(substr(depdate, 7, 2) AS INTEGER) AS time_day
+FROM cleaned"""
+
+JOIN_FACT_VISITOR_SQL = _WITH_STAR + """
+SELECT v.visitor_id, v.arrdate_id, v.port_code, d.age, d.gender, d.occup
+FROM visits v JOIN dim_visitor d ON d.visitor_id = v.visitor_id"""

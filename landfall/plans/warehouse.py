@@ -190,19 +190,29 @@ def stage_days(wh: Warehouse, cleaned: DataFrame, first_day: str | None = None,
     return wh.table("staging_i94immi").where(_staged_filter(first_day, last_day, days))
 
 
+def row_counts(wh: Warehouse, tables: Sequence[str]) -> dict[str, int]:
+    """Row counts of several tables, computed by one Spark job."""
+    parts = [wh.table(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n") for t in tables]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: r.n for r in union.collect()}
+
+
 def load_lookups_if_empty(wh: Warehouse, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Load each lookup into its table only when that table has no rows.
 
     Returns one row per table: table_name, loaded (rows were added now) and
     row_count (rows after the run).
     """
-    results = []
     for table in LOOKUP_TABLE_NAMES:
         wh.create_table(table)
-        loaded = wh.table(table).isEmpty()
-        if loaded:
-            wh._insert(lookups[table], table, overwrite=False)
-        results.append((table, loaded, wh.table(table).count()))
+    before = row_counts(wh, LOOKUP_TABLE_NAMES)
+    empty = [t for t in LOOKUP_TABLE_NAMES if before[t] == 0]
+    for table in empty:
+        wh._insert(lookups[table], table, overwrite=False)
+    after = row_counts(wh, LOOKUP_TABLE_NAMES) if empty else before
+    results = [(t, t in empty, after[t]) for t in LOOKUP_TABLE_NAMES]
     return wh.spark.createDataFrame(results, "table_name string, loaded boolean, row_count bigint")
 
 

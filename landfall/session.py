@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def build_session(app_name: str = "landfall", master: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
@@ -27,12 +30,13 @@ def scratch_root(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or land intermediate tables write under it, so
     every executor sees the files and they survive the loss of an executor.
+    When no checkpoint folder is configured, a `_scratch` folder under the SQL
+    warehouse directory (where managed tables live, so also shared) is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
+        log.warning("spark.checkpoint.dir is not set; writing scratch data under %s", root)
     return root.rstrip("/")
 
 

@@ -14,7 +14,8 @@ FAST = [
     "late_arrival_days", "build_mode_lookup", "build_location_lookup", "build_port_lookup", "build_address_lookup",
     "build_visa_lookup", "build_airline_lookup", "slice_code_list", "normalize_code_keys", "check_not_empty",
     "check_visitor_match", "check_foreign_keys", "orphan_code_report", "reconcile_row_counts",
-    "export_lookups_json", "land_raw_parquet", "clean_arrivals",
+    "export_lookups_json", "land_raw_parquet", "clean_arrivals", "distinct_arrival_dates",
+    "distinct_departure_dates", "join_fact_visitor",
 ]
 
 WRITING = [
