@@ -1,9 +1,11 @@
 """The cleaned arrival dataset on storage: full rewrite and incremental merge.
 
 The dataset is Parquet partitioned by year, month and date. A full write
-rebalances rows by those columns first, so each day is written by a few tasks
-(adaptive execution splits a very large day) instead of every task writing a
-small file into every day. A merge appends only rows the dataset lacks, and
+range-partitions rows on those columns followed by record columns, so each
+task holds a contiguous run of days and writes one file per day it holds,
+while a very large day is cut into several tasks by the record columns;
+adaptive execution merges small neighbouring ranges. Without this every task
+would write a small file into every day. A merge appends only rows the dataset lacks, and
 only into the days they belong to: other days' files are never touched, a
 repeated merge finds nothing to add, and a merge interrupted part way is
 completed by running it again.
@@ -21,11 +23,15 @@ from landfall.operators.cleaning import clean_arrivals
 from landfall.sources.arrivals import read_cleaned
 
 
+# Record columns that split one day's rows into ranges when a day is large.
+SPLIT_COLUMNS = ("cicid", "depdate", "i94port")
+
+
 def write_cleaned(cleaned: DataFrame, root: str, partition_by: Sequence[str] = CLEAN_PARTITION_COLUMNS) -> None:
     """Replace the whole dataset at `root` by the cleaned rows, partitioned by year, month and date."""
     (
         cleaned.select(*CLEANED_COLUMNS)
-        .hint("rebalance", *partition_by)
+        .repartitionByRange(*partition_by, *SPLIT_COLUMNS)
         .write.mode("overwrite")
         .partitionBy(*partition_by)
         .parquet(root)
