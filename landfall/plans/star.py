@@ -58,19 +58,20 @@ def visits_from_staged(staged: DataFrame) -> DataFrame:
     return staged.select(*cols)
 
 
-def assign_event_ids(visits: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def assign_event_ids(visits: DataFrame, num_partitions: int | None = None,
+                     day_factor: int = EVENT_ID_DAY_FACTOR) -> DataFrame:
     """Add event_id = arrdate_id * 10^8 + the fact's number within its day.
 
     Facts are numbered from 1 in ascending order of all their other columns
     (text in binary order), so reloading a day gives the same ids. A day with
-    10^8 facts or more makes the job fail rather than overflow into the next
-    day's ids. Numbering spreads a busy day over many tasks (see
+    10^8 (`day_factor`) facts or more makes the job fail rather than overflow
+    into the next day's ids. Numbering spreads a busy day over many tasks (see
     `number_within_groups`).
     """
     numbered = number_within_groups(visits, "arrdate_id", EVENT_ORDER_COLUMNS, "_n", num_partitions)
-    event_id = F.col("arrdate_id").cast("long") * F.lit(EVENT_ID_DAY_FACTOR) + F.col("_n")
+    event_id = F.col("arrdate_id").cast("long") * F.lit(day_factor) + F.col("_n")
     checked = F.when(
-        F.col("_n") >= EVENT_ID_DAY_FACTOR,
+        F.col("_n") >= day_factor,
         F.raise_error(F.concat(F.lit("too many facts for one day: "), F.col("arrdate_id").cast("string"))),
     ).otherwise(event_id)
     return numbered.select(checked.cast("long").alias("event_id"), *FACT_COLUMNS[1:])

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,3 +41,10 @@ def test_event_ids_number_each_day_from_one_in_column_order(spark):
     )
     got = sorted((r.event_id, r.visitor_id) for r in assign_event_ids(visits, num_partitions=3).collect())
     assert got == [(2016040100000001, 3), (2016040100000002, 3), (2016040100000003, 9), (2016040200000001, 5)]
+
+
+def test_a_day_with_too_many_facts_fails(spark):
+    visits = spark.createDataFrame([_visit(20160401, v) for v in range(5)], VISIT_SCHEMA)
+    assert assign_event_ids(visits, day_factor=6).count() == 5
+    with pytest.raises(Exception, match="too many facts for one day: 20160401"):
+        assign_event_ids(visits, day_factor=5).collect()
