@@ -276,7 +276,7 @@ def airline_monthly_share(visits: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 
 def smallest_row_per_key(dim: DataFrame, key: str) -> DataFrame:
-    """One row per key: the row smallest by its columns in table order."""
+    """One row per key: the row smallest by its columns in table order (nulls first, text in binary order)."""
     cols = dim.columns
     best = F.min(F.struct(*[F.col(c) for c in cols])).alias("_row")
     return dim.groupBy(F.col(key).alias("_key")).agg(best).select(*[F.col(f"_row.{c}").alias(c) for c in cols])

@@ -382,15 +382,16 @@ SELECT a.year, a.month, a.airline_iata, a.visitors, a.visitors / m.total AS shar
 FROM per_airline a JOIN per_month m USING (year, month)"""
 
 DENORMALIZE_VISITS_SQL = _WITH_STAR + """,
-v1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY age, gender, occup) AS rn
-       FROM dim_visitor) WHERE rn = 1),
+v1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visitor_id
+       ORDER BY age NULLS FIRST, gender NULLS FIRST, occup NULLS FIRST) AS rn FROM dim_visitor) WHERE rn = 1),
 l1 AS (SELECT location_id, min(location_name) AS location_name FROM dim_location GROUP BY ALL),
 p1 AS (SELECT port_code, min(port_name) AS port_name FROM dim_port GROUP BY ALL),
 a1 AS (SELECT address_code, min(address_name) AS address_name FROM dim_address GROUP BY ALL),
 m1 AS (SELECT mode_id, min(mode_name) AS mode_name FROM dim_mode GROUP BY ALL),
 s1 AS (SELECT visa_id, min(visa_category) AS visa_category FROM dim_visa GROUP BY ALL),
-r1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY iata_designator ORDER BY airline_name,
-       digit_code, icao_designator, country_or_territory) AS rn FROM dim_airline) WHERE rn = 1)
+r1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY iata_designator ORDER BY airline_name NULLS FIRST,
+       digit_code NULLS FIRST, icao_designator NULLS FIRST, country_or_territory NULLS FIRST) AS rn
+       FROM dim_airline) WHERE rn = 1)
 SELECT f.event_id, v1.age, v1.gender, v1.occup, lc.location_name AS cit_name, lr.location_name AS res_name,
   p1.port_name, a1.address_name, m1.mode_name, s1.visa_category, r1.airline_name,
   ta.time_year AS arr_year, ta.time_month AS arr_month, ta.time_day AS arr_day,
