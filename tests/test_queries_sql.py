@@ -31,8 +31,12 @@ def test_job_matches_its_sql(spark, small_tables, name):
     assert_same_rows(getattr(jobs, name)(spark, small_tables), small_tables, sql)
 
 
-def test_odd_tables_clean_like_the_sql(spark, data_root):
+ODD = ["clean_arrivals", "build_port_lookup", "build_airline_lookup", "top_ports", "check_foreign_keys",
+       "duplicate_report", "late_arrival_days", "visitor_conflicts", "slice_code_list", "backfill_star"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_odd_tables_give_the_sql_result(spark, data_root, name):
     """The small table copy with nulls, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"
-    for name in ("clean_arrivals", "build_port_lookup", "build_airline_lookup", "top_ports", "check_foreign_keys"):
-        assert_same_rows(getattr(jobs, name)(spark, odd), odd, getattr(reference_sql, name.upper() + "_SQL"))
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, getattr(reference_sql, name.upper() + "_SQL"))
