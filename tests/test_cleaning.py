@@ -102,3 +102,18 @@ def test_schema_check_matches_by_name_and_rejects_bad_types(spark):
 def test_cleaning_runs_without_python_evaluation(spark):
     plan = clean_arrivals(raw_df(spark, [raw_row()]))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_step_by_step_operators_equal_the_single_projection(spark):
+    from landfall.operators.cleaning import add_partition_columns, drop_columns, fill_cast_int, fill_strings
+
+    rows = [raw_row(), raw_row(i94bir=math.nan, gender=None, arrdate=None), raw_row(cicid=None, i94port=None)]
+    raw = raw_df(spark, rows)
+    stepwise = add_partition_columns(
+        fill_strings(fill_cast_int(drop_columns(raw))).withColumns(
+            {c: sas_days_to_text(c) for c in ("arrdate", "depdate")}
+        )
+    ).select(*CLEANED_COLUMNS)
+    single = clean_arrivals(raw)
+    assert sorted(map(tuple, stepwise.distinct().collect())) == sorted(map(tuple, single.collect()))
+    assert "count" not in drop_columns(raw).columns

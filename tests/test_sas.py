@@ -1,6 +1,6 @@
 """The SAS reader on transport files built by the test, compared with the rows written."""
 
-from rows import BASE, FIELDS, raw_row
+from rows import BASE, raw_row
 from xport import write_xport
 
 from landfall.model import RAW_ARRIVAL_SCHEMA
