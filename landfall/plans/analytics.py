@@ -108,8 +108,11 @@ def top_ports(
     year_visits = arrivals_in(visits, dim_time, year).where(~F.col("port_code").isin(list(unknown_codes)))
     counts = year_visits.groupBy("port_code").agg(F.count_distinct("visitor_id").alias("visitors"))
     top = counts.orderBy(F.col("visitors").desc(), F.col("port_code").asc()).limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("visitors").desc(), F.col("port_code").asc()))
+    # Rank the k rows by sorting them as one list (at most k entries), with no global window.
+    ordered = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("visitors")).alias("neg"), F.col("port_code")))).alias("_l"))
+    ranked = ordered.select(F.posexplode("_l").alias("_pos", "_e")).select(
+        (F.col("_pos") + 1).alias("rank"), F.col("_e.port_code").alias("port_code"),
+        (-F.col("_e.neg")).alias("visitors"),
     )
     names = name_of(dim_port, "port_code", "port_name")
     return ranked.join(_small(names), "port_code", "left").select(

@@ -50,3 +50,40 @@ def test_day_filter_reaches_the_cleaned_partitions(spark, small_tables, scratch)
     plan = _plan(staged_rows(read_cleaned(spark, f"{scratch}/cleaned"), days=["20160401"]))
     assert "PartitionFilters: [isnotnull(date" in plan and "20160401" in plan
     assert cleaned.count() > 0
+
+
+REPORTS = [
+    "average_stay", "business_visitors", "top_airline", "top_ports", "visitor_age_profile", "repeat_visitors",
+    "port_state_flows", "mode_mix_by_month", "busiest_days_per_port", "arrival_rollup", "stay_length_histogram",
+    "stay_length_by_visa", "monthly_port_visitors", "arrivals_by_country", "airline_monthly_share",
+    "daily_arrivals", "visitor_conflicts", "duplicate_report", "late_arrival_days", "build_port_lookup",
+    "build_airline_lookup", "slice_code_list", "normalize_code_keys", "check_foreign_keys", "orphan_code_report",
+    "reconcile_row_counts", "approx_port_visitors", "approx_stay_quantiles", "approx_top_airlines",
+]
+# extract_code_lists is left out: it orders only the marker lines (block openers and closers) of each
+# document, and a dictionary table without a document column is a single document.
+
+
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window specs whose first argument is an ordering or the frame, i.e. with no partition key."""
+    found = []
+    for spec in re.findall(r"windowspecdefinition\(([^,]*)", plan):
+        first = spec.strip()
+        if first.startswith("specifiedwindowframe") or " ASC " in first + " " or " DESC " in first + " ":
+            found.append(first)
+    return found
+
+
+def test_window_check_detects_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(5)
+    assert _unpartitioned_windows(_plan(df.withColumn("r", F.row_number().over(Window.orderBy("id")))))
+    keyed = df.withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert not _unpartitioned_windows(_plan(keyed))
+
+
+def test_no_window_runs_without_a_partition_key(spark, small_tables):
+    for name in REPORTS:
+        assert not _unpartitioned_windows(_plan(getattr(jobs, name)(spark, small_tables))), name
