@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import simhash
+from landfall.llm import outliers, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,3 +16,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint over 3-word shingles and its group at 3 or fewer differing bits."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of each document and whether it is kept by the robust outlier rule."""
+    return outliers.judge_texts(_table(spark, tables_dir, "documents"))
