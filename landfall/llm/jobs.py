@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import outliers, simhash
+from landfall.llm import language, outliers, sharding, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,27 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of each document and whether it is kept by the robust outlier rule."""
     return outliers.judge_texts(_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of equal row counts that each hold the mixture of sources."""
+    text = F.col("text")
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        "source",
+    )
+    placed = sharding.interleave_sources(rows, 16, "source", ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
+    )
+
+
+def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of each document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.fit_language_model(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(F.col("text"), model, spark).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
