@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import language, outliers, sharding, simhash
+from landfall.llm import language, outliers, records, sharding, simhash
+from landfall.session import new_scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +48,18 @@ def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFra
     model = language.fit_language_model(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predicted_language(F.col("text"), model, spark).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def write_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token records and return what the files hold of each."""
+    folder = new_scratch_dir(spark, "token-records")
+    records.write_token_records(_table(spark, tables_dir, "documents"), folder, _tokenizer_file("byte_bpe_50k.json"))
+    read = records.read_token_records(spark, folder).select(
+        "id", "file", "offset", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    placed = records.with_token_starts(read.checkpoint())
+    return placed.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset")
