@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import language, outliers, records, sharding, simhash
+from landfall.llm import language, outliers, packing, records, sharding, simhash, wordpieces
 from landfall.session import new_scratch_dir
 
 
@@ -63,3 +63,14 @@ def write_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     placed = records.with_token_starts(read.checkpoint())
     return placed.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32", "file", "offset")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens packed into sequences of at most 2048."""
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"), 2048)
+    return packing.pack_lengths(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048)
+
+
+def count_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words, word pieces and unknown words each document has."""
+    return wordpieces.count_pieces(_table(spark, tables_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
