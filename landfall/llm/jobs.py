@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import language, outliers, packing, records, sharding, simhash, wordpieces
+from landfall.llm import language, mixing, outliers, packing, records, sharding, simhash, wordpieces
+from landfall.llm.measures import count_words
 from landfall.session import new_scratch_dir
 
 
@@ -74,3 +75,8 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words, word pieces and unknown words each document has."""
     return wordpieces.count_pieces(_table(spark, tables_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes of each document when sources weigh 1, 2, 3 in turn."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"), count_words(F.col("text")))
