@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import language, mixing, outliers, packing, records, sharding, simhash, wordpieces
+from landfall.llm import language, mixing, neighbours, outliers, packing, records, sharding, simhash, wordpieces
 from landfall.llm.measures import count_words
 from landfall.session import new_scratch_dir
 
@@ -80,3 +80,8 @@ def count_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of each document when sources weigh 1, 2, 3 in turn."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents"), count_words(F.col("text")))
+
+
+def group_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and its group."""
+    return neighbours.similar_vectors(_table(spark, tables_dir, "embeddings"), 0.95)
