@@ -73,6 +73,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The most probable language of each text and its probability; `und` and 0 without letters."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         buckets, counts, known = gram_buckets(texts)
         scores = np.tile(self.log_languages[:, None], len(texts)).astype(float)
         if known.any():
@@ -90,7 +92,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     At most `max_rows` rows are used, those with the smallest hashes of their
     texts, so a rerun learns the same. Their buckets are counted in Spark
     tasks; each task returns one row of counts for each language it met.
-    Raises ValueError when no row has both a text and a language.
+    Without any such row the model has no languages and answers `und`.
     """
     text, lang = F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")
     rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(text.alias("text"), lang.alias("lang"))
@@ -115,14 +117,12 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
 
     found = chosen.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long, texts long")
     summed = found.groupBy("lang", "bucket").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).toPandas()
-    if summed.empty:
-        raise ValueError("no labelled text to learn from")
     languages = tuple(sorted(summed["lang"].unique()))
     counts = np.full((len(languages), 1 << BUCKET_BITS), smoothing)
-    row = summed["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
-    np.add.at(counts, (row, summed["bucket"].to_numpy()), summed["n"].to_numpy())
-    texts = np.bincount(row, weights=summed["texts"].to_numpy(), minlength=len(languages))
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32), np.log(texts / texts.sum()))
+    row = np.searchsorted(np.array(languages, str), summed["lang"].to_numpy(str))
+    np.add.at(counts, (row, summed["bucket"].to_numpy(int)), summed["n"].to_numpy(float))
+    texts = np.bincount(row, weights=summed["texts"].to_numpy(float), minlength=len(languages))
+    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32), np.log(texts / max(texts.sum(), 1)))
 
 
 def _groups(texts: list[str | None]):
