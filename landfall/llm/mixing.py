@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.llm.grouping import with_group_values
 from landfall.llm.ranking import spread_fraction
 from landfall.session import ensure_checkpoint_dir
 
@@ -125,8 +126,7 @@ def mix_sources(docs: DataFrame, size: Column, weigh=cycle_weights, id_col: str
     targets = source_targets(weigh(sums)).drop("source", "weight").checkpoint()
     times = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     open_rows = (
-        rows.drop("source")
-        .join(targets, "_owner")
+        with_group_values(rows.drop("source"), targets, "_owner")
         .withColumns({"_whole": F.floor(times), "_part": times - F.floor(times), "_drawn": spread_fraction(F.col("id"), seed=seed)})
         .withColumn("_blocks", F.ceil(F.col("_rows") / BLOCK_ROWS))
     )

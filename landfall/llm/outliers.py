@@ -20,6 +20,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.llm.grouping import with_group_values
 from landfall.llm.measures import with_text_measures
 from landfall.session import ensure_checkpoint_dir
 
@@ -76,7 +77,7 @@ def _with_root(estimates: DataFrame) -> DataFrame:
 
 def _with_distance(points: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add `distance`, the squared Mahalanobis distance of each point from its group's estimate."""
-    joined = points.join(estimates, "group")
+    joined = with_group_values(points, estimates, "group")
     for i in range(DIMENSIONS):
         solved = sum((F.col(f"r{i}{k}") * F.col(f"y{k}") for k in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"y{i}", (F.col(f"x{i}") - F.col(f"m{i}") - solved) / F.col(f"r{i}{i}"))
@@ -149,8 +150,8 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ordinary = measured.where(~F.col("base_failed"))
     owners = ordinary.groupBy("owner", "lang").agg(F.count(F.lit(1)).alias("n"))
     shared = F.to_json(F.struct("lang"))
-    groups = owners.select("owner", F.when(F.col("n") >= MIN_GROUP_ROWS, F.col("owner")).otherwise(shared).alias("group"))
-    points = ordinary.join(groups, "owner").select(id_col, "group", *[c for c in measured.columns if c[:2] == "n_" or c == "word_chars"], *statistics).checkpoint()
+    groups = owners.select("owner", F.when(F.col("n") >= MIN_GROUP_ROWS, F.col("owner")).otherwise(shared).alias("group")).checkpoint()
+    points = with_group_values(ordinary, groups, "owner").select(id_col, "group", *[c for c in measured.columns if c[:2] == "n_" or c == "word_chars"], *statistics).checkpoint()
     judged = _with_distance(points, robust_estimates(points)).withColumn("base_failed", F.lit(False))
     bound = chi_square_bound(1 - REJECTED_SHARE, DIMENSIONS)
     columns = [id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
