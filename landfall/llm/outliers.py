@@ -32,10 +32,10 @@ MIN_GROUP_ROWS = 50
 REJECTED_SHARE = 1e-5  # of ordinary points, were they normally distributed
 # The statistics, each with the least spread it is given: differences below a few of these are never unusual.
 STATISTICS = {
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.1),
-    "symbol_share": (F.sqrt(F.col("n_symbols") / F.col("n_words")), 0.1),
-    "repeat_share": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
-    "line_repeats": (F.log1p(100 * F.col("n_dup_lines") / F.col("n_words")), 0.5),
+    "word_length": ("ln(word_chars / n_words)", 0.1),
+    "symbol_share": ("sqrt(n_symbols / n_words)", 0.1),
+    "repeat_share": ("n_repeat_words / n_words", 0.1),
+    "line_repeats": ("ln(1 + 100 * n_dup_lines / n_words)", 0.5),
 }
 DIMENSIONS = len(STATISTICS)
 PAIRS = list(combinations_with_replacement(range(DIMENSIONS), 2))
@@ -144,7 +144,7 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(*[F.col(f"`{k}`").alias(v) for k, v in names.items()])
     measured = with_text_measures(rows).drop("text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    statistics = {f"x{i}": F.when(~F.col("base_failed"), x) for i, (x, _) in enumerate(STATISTICS.values())}
+    statistics = {f"x{i}": F.when(~F.col("base_failed"), F.expr(x)) for i, (x, _) in enumerate(STATISTICS.values())}
     owner = F.to_json(F.struct("lang", "source"))
     measured = measured.withColumn("base_failed", failed).withColumns(statistics).withColumn("owner", owner).checkpoint()
     ordinary = measured.where(~F.col("base_failed"))
