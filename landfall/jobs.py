@@ -15,10 +15,14 @@ lazily; `backfill_star` writes the same tables and `tests/` check both agree.
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model import CLEANED_COLUMNS, FACT_COLUMNS, LOOKUP_TABLE_NAMES, STAGED_COLUMNS, STAR_TABLE_NAMES, STAR_TABLES
+from landfall.functions.dates import SAS_EPOCH
+from landfall.model import CLEANED_COLUMNS, CODE_LISTS, FACT_COLUMNS, LOOKUP_TABLE_NAMES, STAGED_COLUMNS, STAR_TABLE_NAMES, STAR_TABLES
 from landfall.operators import cleaning, codelists, quality
 from landfall.operators.codelists import build_code_lookup
 from landfall.plans import analytics, warehouse
@@ -36,6 +40,8 @@ from landfall.sources.json_lookups import (
 )
 from landfall.sources.landing import land_parquet
 
+log = logging.getLogger(__name__)
+
 FULL_YEAR = ("20160101", "20161231")
 
 
@@ -55,8 +61,13 @@ def cleaned_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_star(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0],
               last_day: str = FULL_YEAR[1]) -> Star:
-    """The star a backfill of the day range builds from the folder's tables."""
-    raw = raw_arrivals(spark, tables_dir)
+    """The star a backfill of the day range builds from the folder's tables.
+
+    Raw records are chosen by their arrival day number, which Parquet can
+    compare with its row groups' ranges, before any date text is made.
+    """
+    first, last = ((datetime.strptime(d, "%Y%m%d").date() - SAS_EPOCH).days for d in (first_day, last_day))
+    raw = raw_arrivals(spark, tables_dir).where((F.col("arrdate") >= first) & (F.col("arrdate") < last + 1))
     return Star(
         cleaned=cleaning.clean_arrivals(raw),
         cleaned_with_copies=cleaning.clean_rows(raw),
@@ -79,19 +90,19 @@ def average_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def business_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct Business-visa visitors arriving in 2016."""
     star = full_star(spark, tables_dir)
-    return analytics.business_visitors(star.visits, star.dim_time, star.dim_visa, 2016, "Business")
+    return analytics.business_visitors(star.visits, star.dim_visa, 2016, "Business")
 
 
 def top_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The airline with most distinct visitors in April 2016."""
     star = full_star(spark, tables_dir)
-    return analytics.top_airline(star.visits, star.dim_time, star.dim_airline, 2016, 4)
+    return analytics.top_airline(star.visits, star.dim_airline, 2016, 4)
 
 
 def top_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three ports with most distinct visitors in 2016."""
     star = full_star(spark, tables_dir)
-    return analytics.top_ports(star.visits, star.dim_time, star.dim_port, 2016, 3)
+    return analytics.top_ports(star.visits, star.dim_port, 2016, 3)
 
 
 # --- Reports over the full star ----------------------------------------------
@@ -110,13 +121,13 @@ def repeat_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def port_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals and visitors from each port to each state in 2016."""
     star = full_star(spark, tables_dir)
-    return analytics.port_state_flows(star.visits, star.dim_time, 2016)
+    return analytics.port_state_flows(star.visits, 2016)
 
 
 def mode_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each travel mode's share of the month's arrivals."""
     star = full_star(spark, tables_dir)
-    return analytics.mode_mix_by_month(star.visits, star.dim_time, star.dim_mode)
+    return analytics.mode_mix_by_month(star.visits, star.dim_mode)
 
 
 def busiest_days_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,37 +138,37 @@ def busiest_days_per_port(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals by month, mode and visa with subtotals, for 2016."""
     star = full_star(spark, tables_dir)
-    return analytics.arrival_rollup(star.visits, star.dim_time, 2016)
+    return analytics.arrival_rollup(star.visits, 2016)
 
 
 def stay_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid stays of 2016 arrivals per stay-length bucket."""
     star = full_star(spark, tables_dir)
-    return analytics.stay_length_histogram(star.visits, star.dim_time, 2016)
+    return analytics.stay_length_histogram(star.visits, 2016)
 
 
 def stay_length_by_visa(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stay statistics per visa and mode for 2016 arrivals."""
     star = full_star(spark, tables_dir)
-    return analytics.stay_length_by_visa(star.visits, star.dim_time, star.dim_visa, star.dim_mode, 2016)
+    return analytics.stay_length_by_visa(star.visits, star.dim_visa, star.dim_mode, 2016)
 
 
 def monthly_port_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals and distinct visitors per port and month."""
     star = full_star(spark, tables_dir)
-    return analytics.monthly_port_visitors(star.visits, star.dim_time, star.dim_port)
+    return analytics.monthly_port_visitors(star.visits, star.dim_port)
 
 
 def arrivals_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals and visitors per citizenship country and month."""
     star = full_star(spark, tables_dir)
-    return analytics.arrivals_by_country(star.visits, star.dim_time, star.dim_location)
+    return analytics.arrivals_by_country(star.visits, star.dim_location)
 
 
 def airline_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each airline's distinct visitors and share per month."""
     star = full_star(spark, tables_dir)
-    return analytics.airline_monthly_share(star.visits, star.dim_time)
+    return analytics.airline_monthly_share(star.visits)
 
 
 # --- Reports over the cleaned arrivals -----------------------------------------
@@ -187,38 +198,48 @@ def conform_address_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Lookups -------------------------------------------------------------------------
 
 
+def store_lookup(spark: SparkSession, rows: DataFrame, table: str, root: str) -> DataFrame:
+    """Write a lookup as its dimension table, export it as JSON Lines unless that exists, and read the table."""
+    wh = Warehouse(spark, f"{root}/warehouse")
+    warehouse.replace_lookup(wh, rows, table)
+    export_json_lines(wh.table(table), f"{root}/{table}.json", single_file=True)
+    return wh.table(table)
+
+
 def _code_lookup(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
-    return build_code_lookup(read_table(spark, tables_dir, "code_list_lines"), list_name)
+    rows = build_code_lookup(read_table(spark, tables_dir, "code_list_lines"), list_name)
+    return store_lookup(spark, rows, CODE_LISTS[list_name][0], new_scratch_dir(spark, "lookup"))
 
 
 def build_mode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Travel-mode dimension from its code list."""
+    """Travel-mode dimension from its code list, stored and exported."""
     return _code_lookup(spark, tables_dir, "mode")
 
 
 def build_location_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country dimension from its code list."""
+    """Country dimension from its code list, stored and exported."""
     return _code_lookup(spark, tables_dir, "location")
 
 
 def build_port_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Port-of-entry dimension from its code list."""
+    """Port-of-entry dimension from its code list, stored and exported."""
     return _code_lookup(spark, tables_dir, "port")
 
 
 def build_address_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State address dimension from its code list."""
+    """State address dimension from its code list, stored and exported."""
     return _code_lookup(spark, tables_dir, "address")
 
 
 def build_visa_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visa category dimension from its code list."""
+    """Visa category dimension from its code list, stored and exported."""
     return _code_lookup(spark, tables_dir, "visa")
 
 
 def build_airline_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Airline dimension from the airline CSV text."""
-    return codelists.build_airline_lookup(read_table(spark, tables_dir, "airline_csv_lines"))
+    """Airline dimension from the airline CSV text, stored and exported."""
+    rows = codelists.build_airline_lookup(read_table(spark, tables_dir, "airline_csv_lines"))
+    return store_lookup(spark, rows, "dim_airline", new_scratch_dir(spark, "lookup"))
 
 
 def extract_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,18 +325,6 @@ def _fact_columns(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS)
 
 
-def create_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the star's ten tables in a new warehouse and list their columns."""
-    wh = Warehouse(spark, new_scratch_dir(spark, "star"))
-    wh.create_tables()
-    rows = [
-        (t, c.name, c.dataType, bool(c.isPartition))
-        for t in STAR_TABLES
-        for c in spark.catalog.listColumns(f"{wh.database}.{t}")
-    ]
-    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, partition boolean")
-
-
 def stage_day(spark: SparkSession, tables_dir: str, day: str = "20160401") -> DataFrame:
     """Stage one arrival day; returns the staging table's rows for the day."""
     wh, cleaned = _fresh_warehouse(spark, tables_dir)
@@ -329,11 +338,19 @@ def load_fact_day(spark: SparkSession, tables_dir: str, day: str = "20160401") -
     return _fact_columns(load_facts(wh, staged, days=[day]))
 
 
+def _report_conflicts(conflicts: DataFrame, shown: int = 20) -> None:
+    """Log how many visitor ids have rows that disagree, with the smallest of these ids."""
+    number = conflicts.count()
+    if number:
+        ids = [r.visitor_id for r in conflicts.select("visitor_id").orderBy("visitor_id").limit(shown).collect()]
+        log.warning("%d visitor ids have rows that disagree on age, gender or occupation, among them %s", number, ids)
+
+
 def load_visitor_dimension(spark: SparkSession, tables_dir: str, day: str = "20160401") -> DataFrame:
     """Append the day's new visitors to the stored visitor dimension; returns the dimension."""
     wh, cleaned = _fresh_warehouse(spark, tables_dir)
     seed_visitors(wh, read_table(spark, tables_dir, "stored_visitors"))
-    load_visitors(wh, stage_days(wh, cleaned, days=[day]))
+    _report_conflicts(load_visitors(wh, stage_days(wh, cleaned, days=[day])))
     return wh.table("dim_visitor")
 
 
@@ -396,7 +413,7 @@ def reload_late_days(spark: SparkSession, tables_dir: str, load_date: str = "201
 def rebuild_visitor_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the visitor dimension from all cleaned records; returns it."""
     wh, cleaned = _fresh_warehouse(spark, tables_dir)
-    warehouse.rebuild_visitor_dimension(wh, cleaned)
+    _report_conflicts(warehouse.rebuild_visitor_dimension(wh, cleaned))
     return wh.table("dim_visitor")
 
 
@@ -411,11 +428,13 @@ def rebuild_time_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of the nine star tables after the 2016 backfill."""
+    """Row counts of the nine star tables after the 2016 backfill; raises when one is empty."""
     star = full_star(spark, tables_dir)
     tables = {n: star.table(n) for n in STAR_TABLE_NAMES if n != "fact_visit_event"}
     tables["fact_visit_event"] = star.visits
-    return quality.check_not_empty(spark, tables)
+    results = quality.check_not_empty(spark, tables)
+    quality.raise_on_failures(results)
+    return results
 
 
 def check_visitor_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,8 +478,14 @@ def denormalize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows against loaded facts per day for the 2016 star."""
-    star = full_star(spark, tables_dir)
-    return analytics.reconcile_row_counts(star.cleaned, star.visits)
+    wh, cleaned = _fresh_warehouse(spark, tables_dir)
+    warehouse.backfill_star(wh, cleaned, _lookups(spark, tables_dir), *FULL_YEAR, read_table(spark, tables_dir, "stored_visitors"))
+    return analytics.reconcile_row_counts(cleaned, wh.table("fact_visit_event"))
+
+
+def load_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each step of the nightly loads ran and whether it ended by 7 o'clock."""
+    return analytics.load_windows(read_table(spark, tables_dir, "load_step_log"))
 
 
 # --- Lookup exports -------------------------------------------------------------
@@ -501,19 +526,19 @@ def read_lookup_json_mapped(spark: SparkSession, tables_dir: str, skip_lines: in
 def approx_port_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct visitors per port for 2016."""
     star = full_star(spark, tables_dir)
-    return analytics.approx_port_visitors(star.visits, star.dim_time, 2016)
+    return analytics.approx_port_visitors(star.visits, 2016)
 
 
 def approx_stay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate stay percentiles per visa code for 2016."""
     star = full_star(spark, tables_dir)
-    return analytics.approx_stay_quantiles(star.visits, star.dim_time, 2016)
+    return analytics.approx_stay_quantiles(star.visits, 2016)
 
 
 def approx_top_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airlines with at least 1% of 2016's airline arrivals."""
     star = full_star(spark, tables_dir)
-    return analytics.approx_top_airlines(star.visits, star.dim_time, 2016)
+    return analytics.approx_top_airlines(star.visits, 2016)
 
 
 # --- Single-purpose pieces of the load ----------------------------------------------

@@ -30,21 +30,16 @@ def _small(dim: DataFrame) -> DataFrame:
     return F.broadcast(dim)
 
 
-def with_arrival_period(visits: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Add the arrival year and month from dim_time (facts without a dim_time row drop out)."""
-    periods = dim_time.select(
-        F.col("time_id").alias("arrdate_id"), F.col("time_year").alias("year"), F.col("time_month").alias("month")
-    ).dropDuplicates(["arrdate_id"])
-    return visits.join(_small(periods), "arrdate_id")
+def with_arrival_period(visits: DataFrame) -> DataFrame:
+    """Add the arrival year and month, which are digits of the arrival date's key."""
+    day = F.col("arrdate_id")
+    return visits.withColumns({"year": F.floor(day / 10000).cast("int"), "month": F.floor(day / 100 % 100).cast("int")})
 
 
-def arrivals_in(visits: DataFrame, dim_time: DataFrame, year: int, month: int | None = None) -> DataFrame:
-    """Facts whose arrival date (looked up in dim_time) falls in the year, or the month of it."""
-    times = dim_time.where(F.col("time_year") == year)
-    if month is not None:
-        times = times.where(F.col("time_month") == month)
-    ids = times.select(F.col("time_id").alias("arrdate_id")).distinct()
-    return visits.join(_small(ids), "arrdate_id", "left_semi")
+def arrivals_in(visits: DataFrame, year: int, month: int | None = None) -> DataFrame:
+    """Facts whose arrival date falls in the year, or the month of it."""
+    first, last = (year * 10000, year * 10000 + 9999) if month is None else (year * 10000 + month * 100, year * 10000 + month * 100 + 99)
+    return visits.where(F.col("arrdate_id").between(first, last))
 
 
 def valid_stays(visits: DataFrame) -> DataFrame:
@@ -74,22 +69,22 @@ def average_stay(visits: DataFrame, year: int = 2016, month: int = 4) -> DataFra
 
 
 def business_visitors(
-    visits: DataFrame, dim_time: DataFrame, dim_visa: DataFrame, year: int = 2016, category: str = "Business"
+    visits: DataFrame, dim_visa: DataFrame, year: int = 2016, category: str = "Business"
 ) -> DataFrame:
     """Distinct visitors arriving in the year on a visa of the category (exact text)."""
     visa_ids = dim_visa.where(F.col("visa_category") == category).select("visa_id").distinct()
-    chosen = arrivals_in(visits, dim_time, year).join(_small(visa_ids), "visa_id", "left_semi")
+    chosen = arrivals_in(visits, year).join(_small(visa_ids), "visa_id", "left_semi")
     return chosen.agg(F.count_distinct("visitor_id").alias("visitors"))
 
 
 def top_airline(
-    visits: DataFrame, dim_time: DataFrame, dim_airline: DataFrame, year: int = 2016, month: int = 4
+    visits: DataFrame, dim_airline: DataFrame, year: int = 2016, month: int = 4
 ) -> DataFrame:
     """The airline with most distinct visitors in the month ('unknown' excluded), with its name.
 
     Codes compare exactly; ties go to the smallest code.
     """
-    month_visits = arrivals_in(visits, dim_time, year, month).where(F.col("airline_iata") != "unknown")
+    month_visits = arrivals_in(visits, year, month).where(F.col("airline_iata") != "unknown")
     counts = month_visits.groupBy("airline_iata").agg(F.count_distinct("visitor_id").alias("visitors"))
     best = counts.orderBy(F.col("visitors").desc(), F.col("airline_iata").asc()).limit(1)
     names = name_of(dim_airline, "iata_designator", "airline_name", "airline_iata")
@@ -98,14 +93,13 @@ def top_airline(
 
 def top_ports(
     visits: DataFrame,
-    dim_time: DataFrame,
     dim_port: DataFrame,
     year: int = 2016,
     k: int = 3,
     unknown_codes: tuple[str, ...] = UNKNOWN_PORT_CODES,
 ) -> DataFrame:
     """The k ports with most distinct visitors in the year, unknown-port codes excluded, ranked 1..k."""
-    year_visits = arrivals_in(visits, dim_time, year).where(~F.col("port_code").isin(list(unknown_codes)))
+    year_visits = arrivals_in(visits, year).where(~F.col("port_code").isin(list(unknown_codes)))
     counts = year_visits.groupBy("port_code").agg(F.count_distinct("visitor_id").alias("visitors"))
     top = counts.orderBy(F.col("visitors").desc(), F.col("port_code").asc()).limit(k)
     # Rank the k rows by sorting them as one list (at most k entries), with no global window.
@@ -146,18 +140,18 @@ def repeat_visitors(visits: DataFrame) -> DataFrame:
     )
 
 
-def port_state_flows(visits: DataFrame, dim_time: DataFrame, year: int = 2016) -> DataFrame:
+def port_state_flows(visits: DataFrame, year: int = 2016) -> DataFrame:
     """Arrivals and distinct visitors from each port of entry to each destination state in the year."""
     return (
-        arrivals_in(visits, dim_time, year)
+        arrivals_in(visits, year)
         .groupBy("port_code", "address_code")
         .agg(F.count(F.lit(1)).alias("arrivals"), F.count_distinct("visitor_id").alias("visitors"))
     )
 
 
-def mode_mix_by_month(visits: DataFrame, dim_time: DataFrame, dim_mode: DataFrame) -> DataFrame:
+def mode_mix_by_month(visits: DataFrame, dim_mode: DataFrame) -> DataFrame:
     """Each travel mode's arrivals and share of the month's arrivals, per arrival month."""
-    counts = with_arrival_period(visits, dim_time).groupBy("year", "month", "mode_id").agg(
+    counts = with_arrival_period(visits).groupBy("year", "month", "mode_id").agg(
         F.count(F.lit(1)).alias("arrivals")
     )
     month_total = F.sum("arrivals").over(Window.partitionBy("year", "month"))
@@ -181,12 +175,12 @@ def busiest_days_per_port(visits: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def arrival_rollup(visits: DataFrame, dim_time: DataFrame, year: int = 2016) -> DataFrame:
+def arrival_rollup(visits: DataFrame, year: int = 2016) -> DataFrame:
     """Arrivals by month, mode and visa with subtotals per (month, mode), per month and overall.
 
     level 3 is the full grouping, 2 drops visa, 1 drops mode and visa, 0 is the total.
     """
-    in_year = with_arrival_period(arrivals_in(visits, dim_time, year), dim_time)
+    in_year = with_arrival_period(arrivals_in(visits, year))
     rolled = in_year.rollup("month", "mode_id", "visa_id").agg(
         F.count(F.lit(1)).alias("arrivals"), F.grouping_id().alias("_gid")
     )
@@ -203,9 +197,9 @@ def stay_bucket(stay: Column) -> Column:
     return expr
 
 
-def stay_length_histogram(visits: DataFrame, dim_time: DataFrame, year: int = 2016) -> DataFrame:
+def stay_length_histogram(visits: DataFrame, year: int = 2016) -> DataFrame:
     """Valid stays of the year's arrivals per stay-length bucket, every bucket present."""
-    stays = valid_stays(arrivals_in(visits, dim_time, year))
+    stays = valid_stays(arrivals_in(visits, year))
     counts = stays.agg(
         *[
             F.count_if(F.col("stay") >= lo if hi is None else F.col("stay").between(lo, hi)).alias(label)
@@ -217,11 +211,11 @@ def stay_length_histogram(visits: DataFrame, dim_time: DataFrame, year: int = 20
 
 
 def stay_length_by_visa(
-    visits: DataFrame, dim_time: DataFrame, dim_visa: DataFrame, dim_mode: DataFrame, year: int = 2016
+    visits: DataFrame, dim_visa: DataFrame, dim_mode: DataFrame, year: int = 2016
 ) -> DataFrame:
     """Count, mean, shortest and longest valid stay per (visa, mode) for the year's arrivals."""
     stats = (
-        valid_stays(arrivals_in(visits, dim_time, year))
+        valid_stays(arrivals_in(visits, year))
         .groupBy("visa_id", "mode_id")
         .agg(
             F.count(F.lit(1)).alias("stays"),
@@ -239,9 +233,9 @@ def stay_length_by_visa(
     )
 
 
-def monthly_port_visitors(visits: DataFrame, dim_time: DataFrame, dim_port: DataFrame) -> DataFrame:
+def monthly_port_visitors(visits: DataFrame, dim_port: DataFrame) -> DataFrame:
     """Arrivals and distinct visitors per port and arrival month, with the port's name."""
-    counts = with_arrival_period(visits, dim_time).groupBy("year", "month", "port_code").agg(
+    counts = with_arrival_period(visits).groupBy("year", "month", "port_code").agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_distinct("visitor_id").alias("visitors")
     )
     names = name_of(dim_port, "port_code", "port_name")
@@ -250,9 +244,9 @@ def monthly_port_visitors(visits: DataFrame, dim_time: DataFrame, dim_port: Data
     )
 
 
-def arrivals_by_country(visits: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
+def arrivals_by_country(visits: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Arrivals, distinct visitors and residents of another country per citizenship and month."""
-    counts = with_arrival_period(visits, dim_time).groupBy("year", "month", "cit_id").agg(
+    counts = with_arrival_period(visits).groupBy("year", "month", "cit_id").agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.count_distinct("visitor_id").alias("visitors"),
         F.count_if(F.col("res_id") != F.col("cit_id")).alias("resident_elsewhere"),
@@ -263,12 +257,12 @@ def arrivals_by_country(visits: DataFrame, dim_time: DataFrame, dim_location: Da
     )
 
 
-def airline_monthly_share(visits: DataFrame, dim_time: DataFrame) -> DataFrame:
+def airline_monthly_share(visits: DataFrame) -> DataFrame:
     """Each airline's distinct visitors per month and its share of the month's airline visitors.
 
     The month's total counts a visitor once even when it flew several airlines.
     """
-    flown = with_arrival_period(visits.where(F.col("airline_iata") != "unknown"), dim_time)
+    flown = with_arrival_period(visits.where(F.col("airline_iata") != "unknown"))
     per_airline = flown.groupBy("year", "month", "airline_iata").agg(
         F.count_distinct("visitor_id").alias("visitors")
     )
@@ -446,43 +440,53 @@ def late_arrival_days(raw: DataFrame, load_date: str = "20160915") -> DataFrame:
     )
 
 
+def load_windows(log: DataFrame, closes_at_hour: int = 7) -> DataFrame:
+    """When each step of a nightly load ran, per loaded day and night, and whether it ended in time.
+
+    `log` has one row per task with `start_ms` and `end_ms`, milliseconds of
+    local time. A night is the calendar day of the start. Tasks without a
+    start are left out; an end that is missing or before the start is no end.
+    """
+    day_ms = 86_400_000
+    night = F.floor(F.col("start_ms") / day_ms).cast("int")
+    ended = F.when(F.col("end_ms") >= F.col("start_ms"), F.col("end_ms"))
+    steps = log.where(F.col("start_ms").isNotNull()).groupBy("load_date", night.alias("_night"), "step").agg(
+        F.min("start_ms").alias("first_start_ms"), F.max(ended).alias("last_end_ms"), F.count_if(ended.isNull()).alias("open_tasks")
+    )
+    return steps.select(
+        "load_date",
+        F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), F.col("_night")), "yyyyMMdd").alias("night"),
+        "step",
+        "first_start_ms",
+        "last_end_ms",
+        (F.col("last_end_ms") - F.col("first_start_ms")).alias("wall_ms"),
+        "open_tasks",
+        (F.col("last_end_ms") <= F.col("_night").cast("long") * day_ms + closes_at_hour * 3_600_000).alias("in_window"),
+    )
+
+
 # --- Approximate answers and samples ------------------------------------------
 
 
-def approx_port_visitors(visits: DataFrame, dim_time: DataFrame, year: int = 2016,
-                         relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_port_visitors(visits: DataFrame, year: int = 2016, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct visitors per port for the year's arrivals, within 5% for every port.
 
-    HyperLogLog++ sketches: each task keeps a fixed-size sketch per port and
-    only sketches are shuffled, so memory stays bounded however many visitors
-    a port has; a 1% standard error keeps large counts well inside 5%. Spark's
-    sketch has no sparse mode, so a tiny count can lose a visitor to a
-    register collision (5 read as 4); ports estimated below `exact_below` are
-    therefore counted exactly, which only touches the rows of small ports.
+    One HyperLogLog sketch per port: only sketches of a bounded size are
+    shuffled. A sketch keeps a few hundred visitors exactly, and with 2^14
+    registers the standard error of larger counts is below 1%.
     """
-    chosen = arrivals_in(visits, dim_time, year).select("port_code", "visitor_id")
-    estimates = chosen.groupBy("port_code").agg(
-        F.approx_count_distinct("visitor_id", rsd=relative_error).alias("_estimate")
-    )
-    small = estimates.where(F.col("_estimate") < exact_below).select("port_code")
-    exact = (
-        chosen.join(small, "port_code", "left_semi")
-        .groupBy("port_code")
-        .agg(F.count_distinct("visitor_id").alias("_exact"))
-    )
-    return estimates.join(exact, "port_code", "left").select(
-        "port_code", F.coalesce("_exact", "_estimate").cast("double").alias("visitors_estimate")
-    )
+    sketches = arrivals_in(visits, year).groupBy("port_code").agg(F.hll_sketch_agg("visitor_id", sketch_bits).alias("_sketch"))
+    return sketches.select("port_code", F.hll_sketch_estimate("_sketch").cast("double").alias("visitors_estimate"))
 
 
-def approx_stay_quantiles(visits: DataFrame, dim_time: DataFrame, year: int = 2016,
+def approx_stay_quantiles(visits: DataFrame, year: int = 2016,
                           accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate 50th, 90th and 99th percentile stay per visa code.
 
     Greenwald-Khanna summaries merged across tasks; the rank error is at most
     n / accuracy, far below the 1% allowed.
     """
-    stays = valid_stays(arrivals_in(visits, dim_time, year))
+    stays = valid_stays(arrivals_in(visits, year))
     q = F.percentile_approx("stay", [0.5, 0.9, 0.99], accuracy)
     return stays.groupBy("visa_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "visa_id",
@@ -493,14 +497,14 @@ def approx_stay_quantiles(visits: DataFrame, dim_time: DataFrame, year: int = 20
     )
 
 
-def approx_top_airlines(visits: DataFrame, dim_time: DataFrame, year: int = 2016,
+def approx_top_airlines(visits: DataFrame, year: int = 2016,
                         min_share: float = 0.01) -> DataFrame:
     """Airlines carrying at least `min_share` of the year's airline arrivals, with their counts.
 
     Per-airline counts use partial aggregation, so they are exact and cheap;
     the total is one extra row joined to every airline's count.
     """
-    flown = arrivals_in(visits, dim_time, year).where(F.col("airline_iata") != "unknown")
+    flown = arrivals_in(visits, year).where(F.col("airline_iata") != "unknown")
     counts = flown.groupBy("airline_iata").agg(F.count(F.lit(1)).alias("arrivals_estimate"))
     total = counts.agg(F.sum("arrivals_estimate").alias("_n")).withColumn("_k", F.lit(1))
     return (

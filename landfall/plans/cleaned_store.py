@@ -28,11 +28,15 @@ SPLIT_COLUMNS = ("cicid", "depdate", "i94port")
 
 
 def write_cleaned(cleaned: DataFrame, root: str, partition_by: Sequence[str] = CLEAN_PARTITION_COLUMNS) -> None:
-    """Replace the whole dataset at `root` by the cleaned rows, partitioned by year, month and date."""
+    """Replace the whole dataset at `root` by the cleaned rows, partitioned by year, month and date.
+
+    Days without rows go too, whatever overwrite mode the session has.
+    """
     (
         cleaned.select(*CLEANED_COLUMNS)
         .repartitionByRange(*partition_by, *SPLIT_COLUMNS)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(root)
     )

@@ -627,3 +627,15 @@ FROM cleaned"""
 JOIN_FACT_VISITOR_SQL = _WITH_STAR + """
 SELECT v.visitor_id, v.arrdate_id, v.port_code, d.age, d.gender, d.occup
 FROM visits v JOIN dim_visitor d ON d.visitor_id = v.visitor_id"""
+
+LOAD_WINDOW_REPORT_SQL = """
+WITH tasks AS (
+    SELECT load_date, step, start_ms, start_ms // 86400000 AS night,
+           CASE WHEN end_ms >= start_ms THEN end_ms END AS ended
+    FROM load_step_log WHERE start_ms IS NOT NULL
+)
+SELECT load_date, strftime(DATE '1970-01-01' + CAST(night AS INT), '%Y%m%d') AS night, step,
+       min(start_ms) AS first_start_ms, max(ended) AS last_end_ms, max(ended) - min(start_ms) AS wall_ms,
+       count(*) - count(ended) AS open_tasks, max(ended) <= tasks.night * 86400000 + 7 * 3600000 AS in_window
+FROM tasks GROUP BY load_date, tasks.night, step
+"""

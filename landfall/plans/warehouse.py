@@ -199,6 +199,12 @@ def row_counts(wh: Warehouse, tables: Sequence[str]) -> dict[str, int]:
     return {r.t: r.n for r in union.collect()}
 
 
+def replace_lookup(wh: Warehouse, rows: DataFrame, table: str) -> None:
+    """Write a lookup's rows as its dimension table, in place of what the table held."""
+    wh.create_table(table)
+    wh._insert(rows, table, overwrite=True)
+
+
 def load_lookups_if_empty(wh: Warehouse, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Load each lookup into its table only when that table has no rows.
 

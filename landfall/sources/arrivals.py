@@ -38,8 +38,3 @@ def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
     it back as an int) and lets filters on year, month and date prune folders.
     """
     return spark.read.schema(CLEANED_SCHEMA).option("basePath", root).parquet(root)
-
-
-def read_cleaned_days(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
-    """Read only the partitions of the given yyyyMMdd arrival days."""
-    return read_cleaned(spark, root).where(F.col("date").isin(list(days)))

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model import AIRLINE_COLUMNS
-
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read text files as (file, line_no, line), line numbers 1-based, CR kept in the line.
@@ -28,25 +26,3 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return whole.select("file", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )
-
-
-def read_code_list_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """Read one text file per code list into (list_name, line_no, line)."""
-    frames = [
-        read_text_lines(spark, path).select(F.lit(name).alias("list_name"), "line_no", "line")
-        for name, path in files.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def read_airline_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed airline CSV with every column as text, keeping leading zeros.
-
-    Unquoted commas in the last field are lost by any CSV reader; use
-    `read_text_lines` with `build_airline_lookup` to keep them.
-    """
-    schema = ", ".join(f"{c} string" for c in AIRLINE_COLUMNS)
-    return spark.read.option("header", True).schema(schema).csv(path)

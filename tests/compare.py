@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("arrivals_raw", "stored_visitors", "code_list_lines", "dictionary_lines", "airline_csv_lines")
+INPUT_TABLES = ("arrivals_raw", "stored_visitors", "code_list_lines", "dictionary_lines", "airline_csv_lines", "load_step_log")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

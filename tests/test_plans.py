@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from landfall import jobs
 
 
@@ -87,3 +90,28 @@ def test_window_check_detects_a_global_window(spark):
 def test_no_window_runs_without_a_partition_key(spark, small_tables):
     for name in REPORTS:
         assert not _unpartitioned_windows(_plan(getattr(jobs, name)(spark, small_tables))), name
+
+
+ONE_SCAN = [
+    "average_stay", "business_visitors", "top_airline", "top_ports", "port_state_flows", "arrival_rollup",
+    "stay_length_histogram", "stay_length_by_visa", "monthly_port_visitors", "arrivals_by_country",
+    "approx_port_visitors", "approx_stay_quantiles", "repeat_visitors", "busiest_days_per_port",
+    "mode_mix_by_month",
+]
+
+
+@pytest.mark.parametrize("name", ONE_SCAN)
+def test_questions_scan_the_raw_arrivals_once_with_a_day_filter(spark, small_tables, name):
+    plan = getattr(jobs, name)(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "arrivals_raw" in line]
+    assert len(scans) == 1
+    assert "GreaterThanOrEqual(arrdate" in scans[0]
+
+
+def test_column_rules_scan_the_facts_once(spark):
+    from landfall.model import STAR_TABLES
+    from landfall.operators.quality import check_column_rules
+
+    tables = {n: spark.range(3).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in STAR_TABLES[n]["schema"].fields])
+              for n in ("fact_visit_event", "dim_port")}
+    assert _plan(check_column_rules(tables, tuple(tables))).count("Range (") == 2

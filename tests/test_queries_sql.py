@@ -15,7 +15,7 @@ FAST = [
     "build_visa_lookup", "build_airline_lookup", "slice_code_list", "normalize_code_keys", "check_not_empty",
     "check_visitor_match", "check_foreign_keys", "orphan_code_report", "reconcile_row_counts",
     "export_lookups_json", "land_raw_parquet", "clean_arrivals", "distinct_arrival_dates",
-    "distinct_departure_dates", "join_fact_visitor",
+    "distinct_departure_dates", "join_fact_visitor", "load_window_report",
 ]
 
 WRITING = [

@@ -158,3 +158,39 @@ def test_day_load_reads_only_its_partition(spark, scratch):
     wh, cleaned, _ = _setup(spark, scratch, DAY_ROWS)
     plan = wh_mod.stage_days(wh, cleaned, days=["20160401"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(arrdate" in plan
+
+
+def test_a_lost_day_of_facts_shows_in_the_reconciliation(spark, small_tables):
+    from landfall import jobs
+    from landfall.plans import analytics
+
+    wh, cleaned = jobs._fresh_warehouse(spark, small_tables)
+    stage = wh_mod.stage_days(wh, cleaned, days=["20160401", "20160402"])
+    facts = wh_mod.load_facts(wh, stage, days=["20160401", "20160402"])
+    days = cleaned.where("date in ('20160401', '20160402')")
+    assert all(r[-1] for r in analytics.reconcile_row_counts(days, facts).collect())
+    lost = analytics.reconcile_row_counts(days, facts.where("arrdate_id <> 20160402")).collect()
+    assert [r[-1] for r in sorted(lost)] == [True, False]
+
+
+def test_a_stored_lookup_keeps_its_first_export(spark, scratch):
+    from landfall import jobs
+
+    first = spark.createDataFrame([(1, "Air")], "mode_id int, mode_name string")
+    second = spark.createDataFrame([(2, "Sea")], "mode_id int, mode_name string")
+    assert jobs.store_lookup(spark, first, "dim_mode", scratch).collect() == [(1, "Air")]
+    assert jobs.store_lookup(spark, second, "dim_mode", scratch).collect() == [(2, "Sea")]
+    assert spark.read.json(f"{scratch}/dim_mode.json").select("mode_id").collect() == [(1,)]
+
+
+def test_a_full_rewrite_removes_stale_days_in_any_overwrite_mode(spark, small_tables, scratch):
+    from landfall import jobs
+
+    cleaned = jobs.cleaned_arrivals(spark, small_tables)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for day in ("20160401", "20160402"):
+            write_cleaned(cleaned.where(f"date = '{day}'"), f"{scratch}/days")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [str(r[0]) for r in spark.read.parquet(f"{scratch}/days").select("date").distinct().collect()] == ["20160402"]
