@@ -89,8 +89,8 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
     """Learn from texts with a language; rows where either is null are left out.
 
-    At most `max_rows` rows are used, those with the smallest hashes of their
-    texts, so a rerun learns the same. Their buckets are counted in Spark
+    About `max_rows` rows are used, those with the smallest hashes of their
+    texts, so a rerun learns the same; equal texts are used together. Their buckets are counted in Spark
     tasks; each task returns one row of counts for each language it met.
     Without any such row the model has no languages and answers `und`.
     """
