@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,11 +14,10 @@ from tokenizers import Tokenizer
 END_ID = 0
 CACHED_WORDS = 200_000
 # Texts are encoded in groups of about so many characters, which bounds a task's memory.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 4_000_000
 # A space between two other characters: no token of a byte-level vocabulary that keeps the
 # space at the start of a word reaches across it from the left.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-TWO_SPACES = re.compile(r"^\s|\s\s|\s\Z")
 
 
 class TextEncoder:
@@ -37,9 +37,6 @@ class TextEncoder:
             self.id_bytes[i] = len(token)
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit numbers, followed by id 0; a null text is empty."""
         group, size = [], 0
@@ -53,25 +50,32 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word after a space: all are encoded as one text, which is cut where their bytes end."""
-        ids = self._ids(" " + " ".join(words))
+        if not words:
+            return {}
+        text = " " + " ".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
         cuts = 4 * (np.searchsorted(np.cumsum(self.id_bytes[ids]), ends, "left") + 1)
         data = ids.tobytes()
         return {w: data[a:b] for w, a, b in zip(words, [0, *cuts[:-1].tolist()], cuts.tolist())}
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [WORD_BREAK.split(t) if TWO_SPACES.search(t) else t.split(" ") for t in texts]
-        known = self.known
-        new = list({w for words in split for w in words[1:] if w not in known})
-        fresh = self._encode_words(new) if new else {}
-        if len(known) + len(fresh) <= CACHED_WORDS:
-            known.update(fresh)
-            fresh = {}
-        found = {**known, **fresh} if fresh else known
+        split = [t.split(" ") for t in texts]
+        words = set(chain.from_iterable(split))
+        odd = {w for w in words.difference(self.known) if not w or w[0].isspace() or w[-1].isspace()}
+        if odd:  # a space beside other white space, or at the start or end, is no break
+            split = [t if odd.isdisjoint(t) else WORD_BREAK.split(text) for t, text in zip(split, texts)]
+        firsts = self.tokenizer.encode_batch_fast([t.pop(0) for t in split], add_special_tokens=False)
+        if odd:
+            words = set(chain.from_iterable(split))
+        found = {w: self.known.get(w) for w in words}
+        fresh = self._encode_words([w for w, ids in found.items() if ids is None])
+        found.update(fresh)
+        if len(self.known) + len(fresh) <= CACHED_WORDS:
+            self.known.update((w, ids) for w, ids in fresh.items() if not w[-1].isspace())
         end = END_ID.to_bytes(4, "little")
-        for words in split:
-            first = self._ids(words[0]).tobytes() if words[0] else b""
-            yield np.frombuffer(b"".join([first, *map(found.__getitem__, words[1:]), end]), "<u4")
+        for first, others in zip(firsts, split):
+            yield np.frombuffer(b"".join([np.array(first.ids, "<u4").tobytes(), *map(found.__getitem__, others), end]), "<u4")
 
 
 @cache
