@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import SAS_EPOCH
 from landfall.model import CLEANED_COLUMNS, CODE_LISTS, FACT_COLUMNS, LOOKUP_TABLE_NAMES, STAGED_COLUMNS, STAR_TABLE_NAMES, STAR_TABLES
-from landfall.operators import cleaning, codelists, quality
+from landfall.operators import cleaning, codelists, profiling, quality
 from landfall.operators.codelists import build_code_lookup
-from landfall.plans import analytics, warehouse
+from landfall.plans import analytics, stays, warehouse
 from landfall.plans.cleaned_store import clean_to_storage, merge_new_filings
 from landfall.plans.star import Star, build_lookups
 from landfall.plans.warehouse import Warehouse, load_dates, load_facts, load_visitors, seed_visitors, stage_days
@@ -39,6 +39,7 @@ from landfall.sources.json_lookups import (
     write_json_paths,
 )
 from landfall.sources.landing import land_parquet
+from landfall.sources.text import read_headed_lines
 
 log = logging.getLogger(__name__)
 
@@ -189,6 +190,27 @@ def visitor_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.visitor_conflicts(cleaned_arrivals(spark, tables_dir))
 
 
+def build_visitor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each visitor's age, gender and occupation, with the days it applied."""
+    return stays.visitor_history(cleaned_arrivals(spark, tables_dir))
+
+
+def visitors_present(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0],
+                     last_day: str = FULL_YEAR[1]) -> DataFrame:
+    """Visitors in the country on each calendar day, with the day's arrivals and departures."""
+    return stays.visitors_present(cleaned_arrivals(spark, tables_dir), first_day, last_day)
+
+
+def overstay_report(spark: SparkSession, tables_dir: str, report_day: str = "20161231") -> DataFrame:
+    """Visits per class of admission that lasted past the date of admission."""
+    return stays.overstay_report(raw_arrivals(spark, tables_dir), report_day)
+
+
+def profile_raw_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank and distinct values and the range of every raw arrival column."""
+    return profiling.profile_columns(raw_arrivals(spark, tables_dir))
+
+
 def conform_address_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned arrivals with unlisted state codes sent to '99'."""
     address = build_code_lookup(read_table(spark, tables_dir, "code_list_lines"), "address")
@@ -242,6 +264,13 @@ def build_airline_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_lookup(spark, rows, "dim_airline", new_scratch_dir(spark, "lookup"))
 
 
+def load_airline_file(spark: SparkSession, path: str) -> DataFrame:
+    """The airline dimension of a new warehouse, filled from a comma-separated file with a header line."""
+    columns, lines = read_headed_lines(spark, path)
+    wh = Warehouse(spark, new_scratch_dir(spark, "airlines"))
+    return warehouse.load_lookup_if_empty(wh, codelists.build_airline_lookup(lines, columns=columns), "dim_airline")
+
+
 def extract_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The code lists cut out of the label dictionary."""
     return codelists.extract_code_lists(read_table(spark, tables_dir, "dictionary_lines"))

@@ -9,6 +9,8 @@ key (`max_by` over the line number) rather than a sequential loop.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,8 +191,8 @@ def extract_code_lists(
     return entries.join(blocks, ["_doc", "_bucket"]).where(inside).select("block", "line_no", "code", "label")
 
 
-def build_airline_lookup(lines: DataFrame, header_line_no: int = 1) -> DataFrame:
-    """Airline dimension from airline CSV text lines (line_no, line).
+def build_airline_lookup(lines: DataFrame, header_line_no: int = 1, columns: Sequence[str] = AIRLINE_COLUMNS) -> DataFrame:
+    """Airline dimension from airline CSV text lines (line_no, line), whose fields come in the order of `columns`.
 
     Each data line splits at its first four commas, so unquoted commas in the
     last field stay in it (a CSV reader would drop the tail). Empty fields
@@ -198,8 +200,8 @@ def build_airline_lookup(lines: DataFrame, header_line_no: int = 1) -> DataFrame
     designator become 'unknown'. Repeated designators are all kept.
     """
     data = lines.where((F.col("line_no") != header_line_no) & (strip_whitespace(F.col("line")) != ""))
-    parts = F.split(F.col("line"), ",", len(AIRLINE_COLUMNS))
-    fields = {name: empty_to_null(F.get(parts, i)) for i, name in enumerate(AIRLINE_COLUMNS)}
+    parts = F.split(F.col("line"), ",", len(columns))
+    fields = {name: empty_to_null(F.get(parts, F.lit(i))) for i, name in enumerate(columns)}
     fields["airline_name"] = replace_placeholders(fields["airline_name"], ["-", "\\N"])
     fields["iata_designator"] = replace_placeholders(fields["iata_designator"], ["\\N"])
     return data.select(*[fields[c].alias(c) for c in AIRLINE_COLUMNS])

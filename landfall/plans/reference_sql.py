@@ -11,6 +11,8 @@ for last-wins, and binary string order.
 
 from __future__ import annotations
 
+from landfall.model import RAW_ARRIVAL_SCHEMA
+
 _WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 # Cleaning: one row per distinct cleaned record.
@@ -33,7 +35,8 @@ _typed AS (
     COALESCE(gender, 'U') AS gender,
     COALESCE(airline, 'unknown') AS airline,
     COALESCE(fltno, 'unknown') AS fltno,
-    COALESCE(visatype, 'unknown') AS visatype
+    COALESCE(visatype, 'unknown') AS visatype,
+    dtaddto
   FROM arrivals_raw
 ),
 _texted AS (
@@ -639,3 +642,56 @@ SELECT load_date, strftime(DATE '1970-01-01' + CAST(night AS INT), '%Y%m%d') AS
        count(*) - count(ended) AS open_tasks, max(ended) <= tasks.night * 86400000 + 7 * 3600000 AS in_window
 FROM tasks GROUP BY load_date, tasks.night, step
 """
+
+BUILD_VISITOR_HISTORY_SQL = _WITH_CLEANED + """,
+days AS (
+  SELECT DISTINCT ON (cicid, date) cicid, date, i94bir, gender, occup
+  FROM cleaned WHERE date <> '19000101' ORDER BY cicid, date, i94bir, gender, occup
+),
+marked AS (
+  SELECT *, lag((i94bir, gender, occup)) OVER (PARTITION BY cicid ORDER BY date) AS before FROM days
+),
+versions AS (SELECT * FROM marked WHERE before IS NULL OR before <> (i94bir, gender, occup))
+SELECT cicid AS visitor_id, row_number() OVER (PARTITION BY cicid ORDER BY date) AS version, i94bir AS age,
+  gender, occup, date AS valid_from, lead(date) OVER (PARTITION BY cicid ORDER BY date) AS valid_to
+FROM versions"""
+
+VISITORS_PRESENT_SQL = _WITH_CLEANED + """,
+stays AS (
+  SELECT cicid, arrdate, depdate FROM cleaned WHERE arrdate <> '19000101' AND depdate <> '19000101' AND depdate >= arrdate
+),
+calendar AS (
+  SELECT strftime(d, '%Y%m%d') AS date FROM generate_series(DATE '2016-01-01', DATE '2016-12-31', INTERVAL 1 DAY) t(d)
+)
+SELECT date, count(*) FILTER (arrdate = date) AS arrivals, count(*) FILTER (depdate = date) AS departures,
+  count(DISTINCT cicid) AS visitors
+FROM calendar LEFT JOIN stays ON arrdate <= date AND depdate >= date GROUP BY date"""
+
+OVERSTAY_REPORT_SQL = _WITH_CLEANED + """,
+visits AS (SELECT DISTINCT * FROM (SELECT * EXCLUDE (arrdays, depdays) FROM _texted)),
+limits AS (
+  SELECT *, CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}')
+                 THEN strftime(try_strptime(dtaddto, '%m%d%Y'), '%Y%m%d') END AS until
+  FROM visits
+)
+SELECT visatype, count(*) AS visits,
+  count(*) FILTER (dtaddto = 'D/S') AS no_limit,
+  count(*) FILTER (until IS NULL AND dtaddto IS DISTINCT FROM 'D/S') AS unclear,
+  count(*) FILTER (depdate <> '19000101' AND depdate > until) AS left_late,
+  count(*) FILTER (depdate = '19000101' AND until < '20161231') AS not_left,
+  count(*) FILTER (CASE WHEN depdate = '19000101' THEN until >= '20161231' ELSE depdate <= until END) AS within_limit
+FROM limits GROUP BY visatype"""
+
+_NUMBER_PROFILE = """
+SELECT '{c}' AS column_name, count(*) FILTER ({c} IS NULL) AS null_rows, count(*) FILTER (isnan({c})) AS nan_rows,
+  0 AS blank_rows, count(DISTINCT {c}) AS distinct_values, min({c}) FILTER (NOT isnan({c})) AS min_number,
+  max({c}) FILTER (NOT isnan({c})) AS max_number, NULL AS longest_text FROM arrivals_raw"""
+
+_TEXT_PROFILE = """
+SELECT '{c}', count(*) FILTER ({c} IS NULL), 0, count(*) FILTER (trim({c}, ' ') = ''), count(DISTINCT {c}),
+  NULL, NULL, max(length({c})) FROM arrivals_raw"""
+
+PROFILE_RAW_ARRIVALS_SQL = " UNION ALL ".join(
+    (_TEXT_PROFILE if f.dataType.simpleString() == "string" else _NUMBER_PROFILE).format(c=f.name)
+    for f in RAW_ARRIVAL_SCHEMA.fields
+)

@@ -222,6 +222,14 @@ def load_lookups_if_empty(wh: Warehouse, lookups: Mapping[str, DataFrame]) -> Da
     return wh.spark.createDataFrame(results, "table_name string, loaded boolean, row_count bigint")
 
 
+def load_lookup_if_empty(wh: Warehouse, rows: DataFrame, table: str) -> DataFrame:
+    """Load one lookup into its table only when that has no rows; returns the table."""
+    wh.create_table(table)
+    if wh.table(table).isEmpty():
+        wh._insert(rows, table, overwrite=False)
+    return wh.table(table)
+
+
 def seed_visitors(wh: Warehouse, stored_visitors: DataFrame) -> None:
     """Start an empty visitor dimension from previously stored visitor rows."""
     wh.create_table("dim_visitor")

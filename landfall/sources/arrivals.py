@@ -31,6 +31,17 @@ def scan_parquet_folder(spark: SparkSession, folder: str, name_glob: str = "*par
     return spark.read.option("mergeSchema", "true").parquet(f"{folder.rstrip('/')}/{name_glob}")
 
 
+def combine_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """All raw arrival records of a folder of Parquet deliveries, combined by column name.
+
+    `delivery` is the number that ends the entry's name, as in `arrivals-03.parquet`.
+    """
+    rows = scan_parquet_folder(spark, folder)
+    entry = F.regexp_extract(F.col("_metadata.file_path"), r"/[^/]*?(\d+)\.parquet(/[^/]*)?$", 1)
+    numbered = rows.withColumn("delivery", entry.try_cast("int"))
+    return numbered.select("delivery", *RAW_ARRIVAL_SCHEMA.fieldNames())
+
+
 def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Read the cleaned, year/month/date-partitioned dataset with its declared types.
 

@@ -26,3 +26,12 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return whole.select("file", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
     )
+
+
+def read_headed_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The column names in the first line of one comma-separated text file, and all its numbered lines."""
+    lines = read_text_lines(spark, path)
+    header = lines.where("line_no = 1").select("line").first()
+    if header is None:
+        raise ValueError(f"{path} has no header line")
+    return [name.strip() for name in header.line.split(",")], lines
