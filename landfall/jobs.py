@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,6 @@ from landfall.sources.json_lookups import (
     read_json_by_name,
     read_json_mapped,
     read_json_paths,
-    write_json_paths,
 )
 from landfall.sources.landing import land_parquet
 from landfall.sources.text import read_headed_lines
@@ -419,6 +419,17 @@ def backfill_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fact_columns(wh.table("fact_visit_event"))
 
 
+def reset_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the tables of the backfilled star with their data and create them empty; counts rows before and after."""
+    wh = backfilled_warehouse(spark, tables_dir)
+    before = warehouse.row_counts(wh, list(STAR_TABLES))
+    wh.drop_tables()
+    wh.create_tables()
+    after = warehouse.row_counts(wh, list(STAR_TABLES))
+    rows = [(t, before[t], after[t]) for t in STAR_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
 def reload_late_days(spark: SparkSession, tables_dir: str, load_date: str = "20160915") -> DataFrame:
     """Backfill with the records filed by the load date, then reload the days that got late records."""
     root = new_scratch_dir(spark, "star")
@@ -466,10 +477,13 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results
 
 
-def check_visitor_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts of the 2016 star that match no visitor row or several."""
+def check_visitor_match(spark: SparkSession, tables_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Facts of the 2016 star that match no visitor row or several; raises if there are any and it is asked to."""
     star = full_star(spark, tables_dir)
-    return quality.check_visitor_match(star.visits, star.dim_visitor)
+    result = quality.check_visitor_match(star.visits, star.dim_visitor)
+    if raise_on_failure:
+        quality.raise_on_failures(result)
+    return result
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -539,14 +553,20 @@ def export_lookups_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def read_lookup_json_mapped(spark: SparkSession, tables_dir: str, skip_lines: int = 0) -> DataFrame:
-    """Export the mode lookup, write its field mapping, and read the export through the mapping."""
-    root = new_scratch_dir(spark, "exports")
-    schema = STAR_TABLES["dim_mode"]["schema"]
-    export_json_lines(_lookups(spark, tables_dir)["dim_mode"], f"{root}/dim_mode.json")
-    write_json_paths(spark, [f"$.{f.name}" for f in schema.fields], f"{root}/dim_mode.jsonpaths")
-    paths = read_json_paths(spark, f"{root}/dim_mode.jsonpaths")
-    return read_json_mapped(spark, f"{root}/dim_mode.json", schema, paths, skip_lines)
+def read_mapped_lookups(spark: SparkSession, folder: str, skip_lines: int = 1) -> DataFrame:
+    """The codes and labels of the five code lists' exports in a folder, read through their mapping files.
+
+    `<dim>.json` holds a lookup's rows after `skip_lines` leading lines, and
+    `<dim>.jsonpaths` names the field for each of its columns.
+    """
+    parts = []
+    for table in LOOKUP_TABLE_NAMES:
+        if table != "dim_airline":
+            paths = read_json_paths(spark, f"{folder}/{table}.jsonpaths")
+            rows = read_json_mapped(spark, f"{folder}/{table}.json", STAR_TABLES[table]["schema"], paths, skip_lines)
+            code, label = rows.columns[:2]
+            parts.append(rows.select(F.lit(table).alias("lookup"), F.col(code).cast("string").alias("code"), F.col(label).alias("label")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- Approximate answers -----------------------------------------------------------

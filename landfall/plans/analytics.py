@@ -263,13 +263,14 @@ def airline_monthly_share(visits: DataFrame) -> DataFrame:
     The month's total counts a visitor once even when it flew several airlines.
     """
     flown = with_arrival_period(visits.where(F.col("airline_iata") != "unknown"))
-    per_airline = flown.groupBy("year", "month", "airline_iata").agg(
-        F.count_distinct("visitor_id").alias("visitors")
-    )
-    per_month = flown.groupBy("year", "month").agg(F.count_distinct("visitor_id").alias("_month_visitors"))
-    return per_airline.join(per_month, ["year", "month"]).select(
-        "year", "month", "airline_iata", "visitors", (F.col("visitors") / F.col("_month_visitors")).alias("share")
-    )
+    pairs = flown.groupBy("year", "month", "visitor_id", "airline_iata").agg(F.lit(1).alias("_one"))
+    # of a visitor's airlines in a month, one counts towards the month's total
+    first = F.row_number().over(Window.partitionBy("year", "month", "visitor_id").orderBy("airline_iata")) == 1
+    counts = pairs.withColumn("_first", first).groupBy("year", "month", "airline_iata").agg(
+        F.count("visitor_id").alias("visitors"), F.count_if(F.col("_first") & F.col("visitor_id").isNotNull()).alias("_first")
+    )
+    total = F.sum("_first").over(Window.partitionBy("year", "month"))
+    return counts.select("year", "month", "airline_iata", "visitors", (F.col("visitors") / total).alias("share"))
 
 
 def smallest_row_per_key(dim: DataFrame, key: str) -> DataFrame:

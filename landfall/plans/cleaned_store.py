@@ -64,10 +64,13 @@ def rows_to_add(spark: SparkSession, new_cleaned: DataFrame, root: str) -> DataF
 def merge_cleaned(spark: SparkSession, new_cleaned: DataFrame, root: str,
                   partition_by: Sequence[str] = CLEAN_PARTITION_COLUMNS) -> list[str]:
     """Append new cleaned rows into their date partitions; returns the dates that gained rows."""
-    additions = rows_to_add(spark, new_cleaned, root)
-    gained = sorted(r[0] for r in additions.select("date").distinct().collect())
-    if gained:
-        additions.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(root)
+    additions = rows_to_add(spark, new_cleaned, root).persist()
+    try:
+        gained = sorted(r[0] for r in additions.select("date").distinct().collect())
+        if gained:
+            additions.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(root)
+    finally:
+        additions.unpersist()
     return gained
 
 

@@ -5,8 +5,9 @@ folder per table. Staging and facts are partitioned by arrival day and carry
 the table option `partitionOverwriteMode=dynamic`, so an overwrite replaces
 exactly the days present in the new rows. Dimensions only ever grow by
 appending keys they do not hold yet. Every step is therefore idempotent:
-running a day again, or a range of days again after a stop, leaves the same
-tables, and the steps can be recovered by re-running without a transaction.
+running a day again leaves the same tables, and the steps can be recovered by
+re-running without a transaction. A backfill that was stopped goes on with the
+days that it hadn't finished.
 
 A multi-day load (`load_days`) writes each table once for the whole range,
 not once per day: one scan of the cleaned data filtered on the range, one
@@ -40,9 +41,6 @@ from landfall.plans.star import (
 
 log = logging.getLogger(__name__)
 
-LOAD_MODES = ("overwrite", "insert")
-
-
 def _sql_literal(value) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -60,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or "star_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        self._made: set[str] = set()  # tables that this object created without data
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -98,6 +97,8 @@ class Warehouse:
             except Exception as err:  # a new table's folder does not exist yet: nothing to recover
                 if "FileNotFoundException" not in str(err):
                     raise
+        if self.table(table).isEmpty():
+            self._made.add(table)
 
     def create_tables(self) -> None:
         """Create the staging table, the fact table and the eight dimensions when absent."""
@@ -105,9 +106,22 @@ class Warehouse:
             self.create_table(table)
 
     def drop_tables(self) -> None:
-        """Unregister the tables from the catalog; their files stay where they are."""
-        for table in STAR_TABLES:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        """Drop the tables with their data; one that doesn't exist is no error.
+
+        Only data written through this object is removed. A table that held
+        rows when it was attached makes the call fail before anything is dropped.
+        """
+        present = [t for t in STAR_TABLES if self.exists(t)]
+        attached = [t for t in present if t not in self._made]
+        if attached:
+            raise ValueError(f"tables with data of an earlier run aren't dropped: {', '.join(attached)}")
+        for table in present:
+            # dropping a table at a given place leaves its files, so these are overwritten by no rows first
+            spec = STAR_TABLES[table]
+            rows = self.spark.createDataFrame([], spec["schema"])
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*spec["partition_by"]).parquet(self.path(table))
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
 
     # --- Writing ---------------------------------------------------------
 
@@ -160,14 +174,15 @@ def _day_predicate(first_day: str | None, last_day: str | None, days: Sequence[s
     return requested
 
 
-def _staged_filter(first_day: str | None, last_day: str | None, days: Sequence[str] | None):
+def _day_filter(column: str, first_day, last_day, days: Sequence | None):
+    """The same choice of days as a condition on a column with values like those given."""
     cond = F.lit(True)
     if first_day is not None:
-        cond = cond & (F.col("arrdate") >= first_day)
+        cond = cond & (F.col(column) >= first_day)
     if last_day is not None:
-        cond = cond & (F.col("arrdate") <= last_day)
+        cond = cond & (F.col(column) <= last_day)
     if days is not None:
-        cond = cond & F.col("arrdate").isin(list(days))
+        cond = cond & F.col(column).isin(list(days))
     return cond
 
 
@@ -184,10 +199,10 @@ def stage_days(wh: Warehouse, cleaned: DataFrame, first_day: str | None = None,
     wh.create_table("staging_i94immi")
     rows = staged_rows(cleaned, first_day, last_day, days)
     requested = _day_predicate(first_day, last_day, days)
-    # On the partitioned cleaned dataset this reads only the date folder names' rows, no data columns.
-    written = {r[0] for r in rows.select("arrdate").distinct().collect()}
+    # `date` names the folders of the cleaned dataset, so listing the days reads no data columns
+    written = {r[0] for r in cleaned.where(_day_filter("date", first_day, last_day, days)).select("date").distinct().collect()}
     wh.replace_days(rows, "staging_i94immi", "arrdate", requested, written)
-    return wh.table("staging_i94immi").where(_staged_filter(first_day, last_day, days))
+    return wh.table("staging_i94immi").where(_day_filter("arrdate", first_day, last_day, days))
 
 
 def row_counts(wh: Warehouse, tables: Sequence[str]) -> dict[str, int]:
@@ -255,32 +270,27 @@ def load_dates(wh: Warehouse, staged: DataFrame) -> None:
     wh._insert(time_rows(staged).join(known, "time_id", "left_anti"), "dim_time", overwrite=False)
 
 
+def loaded_facts(wh: Warehouse, first_day: str | None = None, last_day: str | None = None,
+                 days: Sequence[str] | None = None) -> DataFrame:
+    """The stored facts of the chosen arrival days."""
+    number = lambda day: None if day is None else int(day)
+    keys = None if days is None else [int(d) for d in days]
+    return wh.table("fact_visit_event").where(_day_filter("arrdate_id", number(first_day), number(last_day), keys))
+
+
 def load_facts(wh: Warehouse, staged: DataFrame, first_day: str | None = None, last_day: str | None = None,
-               days: Sequence[str] | None = None, update_mode: str = "overwrite") -> DataFrame:
+               days: Sequence[str] | None = None) -> DataFrame:
     """Replace the facts of the chosen days by one fact per staged row, with stable event ids.
 
     `staged` must be read from the staging table (a deterministic scan), which
     the numbering of event ids relies on. Returns the facts of the days.
     """
-    if update_mode not in LOAD_MODES:
-        raise ValueError(f"unknown load mode {update_mode!r}; expected one of {LOAD_MODES}")
     wh.create_table("fact_visit_event")
     facts = assign_event_ids(visits_from_staged(staged))
-    if update_mode == "insert":
-        wh._insert(facts, "fact_visit_event", overwrite=False)
-    else:
-        requested = _day_predicate(first_day, last_day, days)
-        written = {v for v in wh.partition_values("staging_i94immi") if requested(v)}
-        wh.replace_days(facts, "fact_visit_event", "arrdate_id", requested, written)
-    chosen = F.col("arrdate_id").cast("string")
-    cond = F.lit(True)
-    if first_day is not None:
-        cond = cond & (chosen >= first_day)
-    if last_day is not None:
-        cond = cond & (chosen <= last_day)
-    if days is not None:
-        cond = cond & F.col("arrdate_id").isin([int(d) for d in days])
-    return wh.table("fact_visit_event").where(cond)
+    requested = _day_predicate(first_day, last_day, days)
+    written = {v for v in wh.partition_values("staging_i94immi") if requested(v)}
+    wh.replace_days(facts, "fact_visit_event", "arrdate_id", requested, written)
+    return loaded_facts(wh, first_day, last_day, days)
 
 
 @dataclass
@@ -303,6 +313,7 @@ def load_days(
     last_day: str | None = None,
     days: Sequence[str] | None = None,
     fail_on_check: bool = True,
+    unfinished: Sequence[str] | None = None,
 ) -> LoadResult:
     """The star load for a day, a range of days or a set of days, as one Spark job per table.
 
@@ -311,17 +322,20 @@ def load_days(
     visitors and dates; replace the days' facts; then check that the star
     tables are not empty and that each of the days' facts matches exactly one
     visitor (raising `CheckFailed` after the writes when `fail_on_check`), and
-    report foreign-key orphans without failing.
+    report foreign-key orphans without failing. If `unfinished` is given, only
+    these days are written, while the checks still cover all chosen days.
     """
     wh.create_tables()
-    staged = stage_days(wh, cleaned, first_day, last_day, days)
+    to_write = days if unfinished is None else unfinished
+    staged = stage_days(wh, cleaned, first_day, last_day, to_write)
     lookup_report = load_lookups_if_empty(wh, lookups)
     if stored_visitors is not None:
         seed_visitors(wh, stored_visitors)
     conflicts = load_visitors(wh, staged)
     load_dates(wh, staged)
-    facts = load_facts(wh, staged, first_day, last_day, days)
+    load_facts(wh, staged, first_day, last_day, to_write)
 
+    facts = loaded_facts(wh, first_day, last_day, days)
     tables = wh.tables()
     fatal = quality.check_not_empty(wh.spark, tables).unionByName(
         quality.check_visitor_match(facts, tables["dim_visitor"])
@@ -337,10 +351,10 @@ def load_days(
     result = LoadResult(facts, lookup_report, checks, orphans, n_conflicts)
     failed = [r for r in checks if r[0] != "foreign_key" and not r[4]]
     if failed:
-        message = ", ".join(f"{c} on {t}{'.' + col if col else ''} (observed {o})" for c, t, col, o, _ in failed)
+        error = quality.CheckFailed([r[:4] for r in failed])
         if fail_on_check:
-            raise quality.CheckFailed(f"star load checks failed: {message}")
-        log.warning("star load checks failed: %s", message)
+            raise error
+        log.warning("%s", error)
     return result
 
 
@@ -350,17 +364,34 @@ def load_star_day(wh: Warehouse, cleaned: DataFrame, lookups: Mapping[str, DataF
     return load_days(wh, cleaned, lookups, stored_visitors, days=[day], fail_on_check=fail_on_check)
 
 
+def unfinished_days(wh: Warehouse, cleaned: DataFrame, first_day: str, last_day: str) -> list[str] | None:
+    """The days of a range whose facts are not as many as their cleaned rows; None if no day has facts.
+
+    A load replaces a day's facts in one step, after the day's visitors and
+    dates are stored, so a day with all its facts was loaded whole.
+    """
+    wh.create_tables()
+    if not any(map(_day_predicate(first_day, last_day, None), wh.partition_values("fact_visit_event"))):
+        return None
+    rows = cleaned.where(_day_filter("date", first_day, last_day, None))
+    days = analytics.reconcile_row_counts(rows, loaded_facts(wh, first_day, last_day))
+    return sorted(r.date for r in days.where(~F.col("matched")).collect())  # one row for each calendar day
+
+
 def backfill_star(wh: Warehouse, cleaned: DataFrame, lookups: Mapping[str, DataFrame], first_day: str,
                   last_day: str, stored_visitors: DataFrame | None = None,
-                  fail_on_check: bool = False) -> LoadResult:
+                  fail_on_check: bool = False, reload: bool = False) -> LoadResult:
     """Load every arrival day of an inclusive range, equal to loading them one by one in order.
 
     One scan of the range and one write per table, instead of a loop over
-    days. Checks run over the range's facts; by default failures are
-    reported, not raised, so a range is always loaded whole.
+    days. Days that an earlier run finished keep their files, unless `reload`
+    is set, which is needed when cleaned rows changed but not their number.
+    Checks run over the range's facts; by default failures are reported, not
+    raised, so a range is always loaded whole.
     """
+    unfinished = None if reload else unfinished_days(wh, cleaned, first_day, last_day)
     return load_days(wh, cleaned, lookups, stored_visitors, first_day=first_day, last_day=last_day,
-                     fail_on_check=fail_on_check)
+                     fail_on_check=fail_on_check, unfinished=unfinished)
 
 
 def rebuild_visitor_dimension(wh: Warehouse, cleaned: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ ONE_SCAN = [
     "average_stay", "business_visitors", "top_airline", "top_ports", "port_state_flows", "arrival_rollup",
     "stay_length_histogram", "stay_length_by_visa", "monthly_port_visitors", "arrivals_by_country",
     "approx_port_visitors", "approx_stay_quantiles", "repeat_visitors", "busiest_days_per_port",
-    "mode_mix_by_month",
+    "mode_mix_by_month", "airline_monthly_share",
 ]
 
 

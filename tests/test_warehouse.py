@@ -1,5 +1,7 @@
 """Load scenarios of the star warehouse on invented arrival rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from rows import raw_df, raw_row
@@ -147,11 +149,43 @@ def test_failed_checks_stop_the_day_load_after_writing(spark, scratch):
     assert wh.table("fact_visit_event").count() == 1
 
 
-def test_unknown_load_mode_is_rejected(spark, scratch):
-    wh, cleaned, _ = _setup(spark, scratch, DAY_ROWS)
-    staged = wh_mod.stage_days(wh, cleaned, days=["20160401"])
-    with pytest.raises(ValueError, match="unknown load mode"):
-        wh_mod.load_facts(wh, staged, days=["20160401"], update_mode="upsert")
+def _fact_files(scratch):
+    found = Path(f"{scratch}/wh/fact_visit_event").rglob("*.parquet")
+    return {(p.parent.name, p.name) for p in found}
+
+
+def test_a_stopped_backfill_goes_on_with_the_unfinished_days(spark, scratch):
+    rows = DAY_ROWS + [raw_row(cicid=4.0, arrdate=APR3)]
+    wh, cleaned, lookups = _setup(spark, scratch, rows)
+    days = ("20160401", "20160403")
+    wh_mod.load_star_day(wh, cleaned, lookups, "20160401", _stored(spark))
+    wh_mod.stage_days(wh, cleaned, days=["20160402"])  # the stop came before the day's facts
+    first = _fact_files(scratch)
+    result = wh_mod.backfill_star(wh, cleaned, lookups, *days, _stored(spark))
+    assert result.facts.count() == len(rows)
+    assert first < _fact_files(scratch)
+    whole, again = _facts(wh), _fact_files(scratch)
+    wh_mod.backfill_star(wh, cleaned, lookups, *days, _stored(spark))
+    assert _fact_files(scratch) == again
+    wh_mod.backfill_star(wh, cleaned, lookups, *days, _stored(spark), reload=True)
+    assert _fact_files(scratch).isdisjoint(again) and _facts(wh) == whole
+
+
+def test_dropped_tables_come_back_empty(spark, scratch):
+    wh, cleaned, lookups = _setup(spark, scratch, DAY_ROWS)
+    wh.drop_tables()
+    wh_mod.backfill_star(wh, cleaned, lookups, "20160401", "20160402", _stored(spark))
+    facts = _facts(wh)
+    with pytest.raises(ValueError, match="earlier run"):
+        attached = Warehouse(spark, wh.root, "attached_star")
+        attached.create_tables()
+        attached.drop_tables()
+    assert _facts(wh) == facts
+    wh.drop_tables()
+    wh.create_tables()
+    assert set(wh_mod.row_counts(wh, list(wh_mod.STAR_TABLES)).values()) == {0}
+    wh_mod.backfill_star(wh, cleaned, lookups, "20160401", "20160402", _stored(spark))
+    assert _facts(wh) == facts
 
 
 def test_day_load_reads_only_its_partition(spark, scratch):
