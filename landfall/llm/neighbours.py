@@ -8,12 +8,15 @@ dimensions the chance is about 1 in 30,000, and much less for closer pairs.
 All vectors of a leaf are compared by their exact cosine.
 
 The splits are learned from a bounded sample; every vector is then sent through
-the trees. A group too dense to split stays in one leaf, however large, and is
-compared in blocks.
+the trees. The denser a group, the more of its similar pairs a split parts. So
+the chance of that is added up on the way, and where it would grow too large the
+vectors stay in one leaf, however many, and are compared in blocks. If the trees
+would take more comparisons than all pairs do, all vectors share one leaf.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +33,11 @@ LEAF_ROWS = 400
 SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 1500
 LEAST_SAMPLE_LEAF = 24
-DENSE = 0.8  # a split that leaves over this share on one side isn't worth its copies
+CUTS = (0.3, 0.4, 0.5, 0.6, 0.7)  # the shares of a node's vectors at which a split is tried
+WORTHWHILE = 0.9  # a split that leaves over this share of the comparisons isn't worth its copies
+MOST_PARTED = 0.3  # the chance, in one tree, that a pair at the threshold is parted
+# The chance that a normal variable lies further from 0 than each whole number of hundredths.
+FURTHER = np.array([math.erfc(x / 100 / math.sqrt(2)) for x in range(801)])
 
 
 @dataclass
@@ -58,31 +65,40 @@ def grow_forest(sample: np.ndarray, rows: int, threshold: float, trees: int = TR
     dimensions = sample.shape[1]
     # half the typical distance, on a random direction, of two vectors just at the threshold
     overlap = np.sqrt(2 * (1 - threshold) / dimensions) / 2
-    forest, leaves = [], 0
+    forest, leaves, compared = [], 0, 0.0
     for _ in range(trees):
         splits: list[list] = []
         root: list = [None]
-        waiting = [(np.arange(len(sample)), root, 0)]
+        # with each vector the chance that a pair around it has been parted on the way
+        waiting = [(np.arange(len(sample)), np.zeros(len(sample)), root, 0)]
         while waiting:
-            members, parent, side = waiting.pop()
+            members, parted, parent, side = waiting.pop()
             best = None
             for _ in range(3 if len(members) > size else 0):
                 direction = random.normal(size=dimensions)
                 direction /= np.linalg.norm(direction)
                 at = sample[members] @ direction
-                middle = np.median(at)
-                sides = at <= middle + overlap, at >= middle - overlap
-                largest = max(s.sum() for s in sides)
-                if best is None or largest < best[0]:
-                    best = largest, direction, middle, sides
-            if best is None or best[0] > DENSE * len(members):
+                ordered = np.sort(at)
+                for middle in np.quantile(ordered, CUTS):
+                    left = np.searchsorted(ordered, middle + overlap, "right") / len(at)
+                    right = 1 - np.searchsorted(ordered, middle - overlap, "left") / len(at)
+                    if best is None or left**2 + right**2 < best[0]:
+                        best = left**2 + right**2, direction, middle, at
+            if best is not None:
+                _, direction, middle, at = best
+                # a pair is parted if it reaches beyond the overlap on both sides
+                reach = 1 + np.abs(at - middle) / overlap if overlap else np.full(len(at), 8.0)
+                parted = 1 - (1 - parted) * (1 - FURTHER[np.minimum(100 * reach, 800).astype(int)])
+            if best is None or best[0] > WORTHWHILE or parted.mean() > MOST_PARTED:
                 parent[side] = ~leaves
                 leaves += 1
+                compared += (len(members) / len(sample)) ** 2
+                if compared >= 1:
+                    return [Tree(np.empty((0, dimensions)), np.empty(0), np.empty(0), np.array([~0]), np.array([~0]))]
                 continue
-            _, direction, middle, sides = best
             parent[side] = len(splits)
             splits.append([-1, -1, direction, middle])
-            waiting += [(members[s], splits[-1], k) for k, s in enumerate(sides)]
+            waiting += [(members[s], parted[s], splits[-1], k) for k, s in enumerate((at <= middle + overlap, at >= middle - overlap))]
         middles = np.array([s[3] for s in splits])
         # the first entry leads to the root, which may be a leaf
         forest.append(

@@ -252,6 +252,20 @@ def test_similar_vectors_match_all_pairs(spark):
     assert [found[len(vectors) + k].n_links for k in range(7)] == [0, 0, 0, 0, 0, 1, 1]
 
 
+@pytest.mark.parametrize("share", [0.1, 0.33, 1])
+def test_similar_vectors_of_a_large_dense_group_meet_in_a_leaf(share):
+    rng = np.random.default_rng(9)
+    direction = lambda n: neighbours.unit_rows(rng.normal(size=(n, 64)))
+    centre, group = direction(1), int(4000 * share)
+    # a mean cosine of 0.95 within the group, and pairs of it with a cosine of about 0.95
+    dense = lambda n: neighbours.unit_rows(centre + direction(n) * (0.05 / 0.95) ** 0.5)
+    first, second = dense(3000), dense(3000)
+    linked = (first * second).sum(axis=1) >= 0.95
+    forest = neighbours.grow_forest(np.concatenate([dense(group), direction(4000 - group)]), 66_000, 0.95)
+    pairs = zip(neighbours.leaves_of(first[linked], forest), neighbours.leaves_of(second[linked], forest))
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in pairs]) > 0.999
+
+
 CAPTURES = "record_id string, url string, fetched_at timestamp, is_revisit boolean, status int, headers array<struct<name:string,value:string>>, payload string"
 
 
