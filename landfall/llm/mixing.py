@@ -6,11 +6,14 @@ Which ones are is settled by the cube method: the probabilities of three
 documents are moved together, in the one direction that leaves both the
 expected number of documents and the expected size unchanged, until one of
 them is 0 or 1. So the taken size stays at the target while every document
-keeps its probability. Blocks of a source are settled side by side; each
-leaves at most two documents open, which form the next, much smaller blocks.
-The last block of a source holds back a dozen documents of all sizes; they and
-the two left open are the landing problem, small enough to try all choices and
-take the one whose size is nearest to what is expected.
+keeps its probability. A very long document needs many others to make up for
+it, so the largest are settled first, against all others at once.
+
+Blocks of a source are settled side by side; each
+holds back a dozen documents of all sizes and leaves at most two others open.
+They form the next, much smaller blocks. What the last block of a source leaves
+is the landing problem, small enough to try all choices and take the one whose
+size is nearest to what is expected.
 """
 
 from __future__ import annotations
@@ -26,20 +29,48 @@ from landfall.session import ensure_checkpoint_dir
 
 BLOCK_ROWS = 1024
 MOST_REPEATS = 3
-HELD_BACK = 12  # documents of a source for the landing problem
+LARGEST = 12  # documents of a block that are settled first, against all others
+HELD_BACK = 12  # documents of a block for the landing problem
+MOST_OPEN = HELD_BACK + 2  # documents that a block leaves to the next level
 
 
 def settle(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, last: bool) -> np.ndarray:
-    """Move chances to 0 or 1 while their sum and the expected size stay; at most two stay open, none if `last`."""
+    """Move chances to 0 or 1 while their sum and the expected size stay; at most `MOST_OPEN` stay open, none if `last`."""
+    result = settle_largest(sizes, chances, random)
+    undecided = np.flatnonzero((result > 0) & (result < 1))
+    held = undecided[np.unique(np.linspace(0, len(undecided) - 1, HELD_BACK).astype(int))] if len(undecided) else undecided
+    others = np.setdiff1d(np.arange(len(sizes)), held)
+    result[others] = balance(sizes[others], result[others], random)
     if last:
-        undecided = np.flatnonzero((chances > 0) & (chances < 1))
-        held = undecided[np.unique(np.linspace(0, len(undecided) - 1, HELD_BACK).astype(int))] if len(undecided) else undecided
-        others = np.setdiff1d(np.arange(len(sizes)), held)
-        result = chances.copy()
-        result[others] = settle(sizes[others], chances[others], random, last=False)
         landing = np.flatnonzero((result > 0) & (result < 1))
         result[landing] = nearest_choice(sizes[landing], result[landing])
-        return result
+    return result
+
+
+def settle_largest(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move the chances of the `LARGEST` documents to 0 or 1, and all others a little so that both sums stay."""
+    chance = chances.copy()
+    for largest in np.argsort(-sizes, kind="stable")[:LARGEST]:
+        while 0 < chance[largest] < 1:
+            others = np.flatnonzero((chance > 0) & (chance < 1))
+            others = others[others != largest]
+            weight, size = chance[others] * (1 - chance[others]), sizes[others] / sizes[largest]
+            if len(others) <= HELD_BACK or np.ptp(size) < 1e-9:
+                break
+            mean = np.average(size, weights=weight)
+            slope = (1 - mean) / (weight @ (size - mean) ** 2)
+            moved = np.append(others, largest)
+            direction = np.append(-weight * (1 / weight.sum() + slope * (size - mean)), 1.0)
+            rise, fall = np.where(direction > 0, 1 - chance[moved], chance[moved]), np.where(direction > 0, chance[moved], 1 - chance[moved])
+            reach = np.maximum(np.abs(direction), 1e-12)
+            up, down = (rise / reach).min(), (fall / reach).min()
+            chance[moved] += direction * (up if random.random() * (up + down) < down else -down)
+            chance[chance < 1e-9], chance[chance > 1 - 1e-9] = 0.0, 1.0
+    return chance
+
+
+def balance(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move chances to 0 or 1 while their sum and the expected size stay; at most two stay open."""
     size, chance, draws = sizes.tolist(), chances.tolist(), random.random(len(sizes) + 3).tolist()
     active: list[int] = []
 
@@ -72,14 +103,14 @@ def nearest_choice(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return choices[off.argmin()].astype(float)
 
 
-def _flight(seed: int, level: int, last: bool):
+def _flight(seed: int, level: int):
     """The function that settles one block of a source."""
 
     def settled(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         # the largest first, so that what stays open is small
         block = block.sort_values(["size", "_drawn", "id"], ascending=False, kind="stable")
         random = np.random.default_rng([seed, level, int(key[1]), *key[0].encode()])
-        return block.assign(_part=settle(block["size"].to_numpy(float), block["_part"].to_numpy(), random, last))
+        return block.assign(_part=settle(block["size"].to_numpy(float), block["_part"].to_numpy(), random, last=block["_blocks"].iloc[0] <= 1))
 
     return settled
 
@@ -132,16 +163,15 @@ def mix_sources(docs: DataFrame, size: Column, weigh=cycle_weights, id_col: str
     )
     blocks, level, settled = -(-(targets.agg(F.max("_rows")).first()[0] or 0) // BLOCK_ROWS), 0, []
     while True:
-        last = blocks <= 1
         block = F.floor(F.col("_drawn") * F.col("_blocks"))
-        moved = open_rows.groupBy("_owner", block.alias("_block")).applyInPandas(_flight(seed, level, last), open_rows.schema).checkpoint()
+        moved = open_rows.groupBy("_owner", block.alias("_block")).applyInPandas(_flight(seed, level), open_rows.schema).checkpoint()
         is_open = (F.col("_part") > 0) & (F.col("_part") < 1)
         settled.append(moved.where(~is_open))
-        if last:
+        if blocks <= 1:
             break
-        fewer = lambda n: F.ceil(2 * n / BLOCK_ROWS)
+        fewer = lambda n: F.ceil(MOST_OPEN * n / BLOCK_ROWS)
         open_rows = moved.where(is_open).withColumn("_blocks", fewer(F.col("_blocks")))
-        blocks, level = -(-2 * blocks // BLOCK_ROWS), level + 1
+        blocks, level = -(-MOST_OPEN * blocks // BLOCK_ROWS), level + 1
     done = settled[0]
     for more in settled[1:]:
         done = done.unionByName(more)

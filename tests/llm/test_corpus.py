@@ -180,6 +180,17 @@ def test_mix_meets_targets_and_reruns_agree(spark, docs, no_docs):
     assert mixing.mix_sources(no_docs, count_words(F.col("text"))).count() == 0
 
 
+def test_a_very_long_document_does_not_miss_the_target_beside_larger_sources(spark):
+    rng = random.Random(7)
+    counts = {"a": 300, "b": 1500, "c": 5000}
+    rows = [(s, 20_000 if i == 0 else int(rng.lognormvariate(5.5, 1))) for s, n in counts.items() for i in range(n)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, n long")
+    for seed in range(3):
+        mix = mixing.mix_sources(table, F.col("n"), seed=seed).join(table, "doc_id").groupBy("source")
+        for r in mix.agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+            assert abs(r.taken - r.target) <= 0.002 * r.target
+
+
 def test_pieces_are_packed_once_without_gaps(docs, texts, tokenizer, no_docs):
     pieces = packing.token_pieces(docs, tokenizer, 100)
     packed = packing.pack_lengths(pieces, 100).collect()
