@@ -1,9 +1,10 @@
 """Rejecting unusual texts by robust distances, per language and source.
 
 Each text is a point of four transformed statistics. The typical point and its
-spread are estimated per language and source from the tightest three quarters
-of the points (the subset whose covariance has the smallest determinant), so
-junk cannot stretch the estimate that is meant to reveal it. A text is
+spread are estimated per language and source from the tightest half of the
+points (the subset whose covariance has the smallest determinant), so junk
+cannot stretch the estimate that is meant to reveal it. Copies of a text count
+once there, however many they are. A text is
 rejected when its Mahalanobis distance from the typical point is larger than
 nearly any ordinary text would have.
 
@@ -26,9 +27,9 @@ from landfall.session import ensure_checkpoint_dir
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-CORE_SHARE = 0.75  # of a group's points, for the estimate
+CORE_SHARE = 0.5  # of a group's points, for the estimate
 STEPS = 4  # improvements of the core before the last estimate
-MIN_GROUP_ROWS = 50
+MIN_GROUP_TEXTS = 50
 REJECTED_SHARE = 1e-5  # of ordinary points, were they normally distributed
 # The statistics, each with the least spread it is given: differences below a few of these are never unusual.
 STATISTICS = {
@@ -135,8 +136,8 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rejected and take no part in the estimates, and their `distance` is null.
     The others are kept unless their squared distance is beyond what all but
     one in 100,000 normally distributed points have. A null language or source
-    is a value of its own. Sources with fewer than 50 texts in a language are
-    estimated together. Repeated rows give repeated result rows. Other columns
+    is a value of its own. Sources with fewer than 50 different texts in a
+    language are estimated together. Repeated rows give repeated result rows. Other columns
     of `docs` are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -148,11 +149,15 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     owner = F.to_json(F.struct("lang", "source"))
     measured = measured.withColumn("base_failed", failed).withColumns(statistics).withColumn("owner", owner).checkpoint()
     ordinary = measured.where(~F.col("base_failed"))
-    owners = ordinary.groupBy("owner", "lang").agg(F.count(F.lit(1)).alias("n"))
+    measures = [c for c in measured.columns if c[:2] == "n_" or c == "word_chars"]
+    # texts with the same measures are the same point
+    different = ordinary.select("owner", "lang", *measures, *statistics).distinct().checkpoint()
+    owners = different.groupBy("owner", "lang").agg(F.count(F.lit(1)).alias("n"))
     shared = F.to_json(F.struct("lang"))
-    groups = owners.select("owner", F.when(F.col("n") >= MIN_GROUP_ROWS, F.col("owner")).otherwise(shared).alias("group")).checkpoint()
-    points = with_group_values(ordinary, groups, "owner").select(id_col, "group", *[c for c in measured.columns if c[:2] == "n_" or c == "word_chars"], *statistics).checkpoint()
-    judged = _with_distance(points, robust_estimates(points)).withColumn("base_failed", F.lit(False))
+    groups = owners.select("owner", F.when(F.col("n") >= MIN_GROUP_TEXTS, F.col("owner")).otherwise(shared).alias("group")).checkpoint()
+    points = with_group_values(ordinary, groups, "owner").select(id_col, "group", *measures, *statistics)
+    core = with_group_values(different, groups, "owner").select("group", *measures, *statistics).distinct().select("group", *statistics).checkpoint()
+    judged = _with_distance(points, robust_estimates(core)).withColumn("base_failed", F.lit(False))
     bound = chi_square_bound(1 - REJECTED_SHARE, DIMENSIONS)
     columns = [id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return (

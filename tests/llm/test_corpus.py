@@ -114,6 +114,16 @@ def test_quality_rejects_junk_and_keeps_ordinary_texts(spark, docs, no_docs):
     assert outliers.judge_texts(no_docs).count() == 0
 
 
+def test_quality_rejects_junk_that_is_copied_often(spark):
+    rng = random.Random(6)
+    clean = [(i, words(rng, rng.randint(30, 200)), "en", "a") for i in range(300)]
+    # a junk page made up for the test, a third of the source
+    page = re.sub(" ", "$$$ ", words(rng, 60))
+    junk = [(1000 + i, page, "en", "a") for i in range(150)]
+    judged = outliers.judge_texts(spark.createDataFrame(clean + junk, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("kept").collect()} == {c[0] for c in clean}
+
+
 def test_chi_square_bounds_match_known_values():
     assert math.isclose(outliers.chi_square_bound(0.95, 4), 9.4877, abs_tol=1e-3)
     assert math.isclose(outliers.chi_square_bound(0.95, 3), 7.8147, abs_tol=1e-3)
