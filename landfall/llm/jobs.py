@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import language, mixing, neighbours, outliers, packing, records, sharding, simhash, wordpieces
+from landfall.llm import alignment, bytepairs, language, mixing, neighbours, outliers, packing, records, sharding, simhash, whitening, wordpieces
 from landfall.llm.measures import count_words
 from landfall.session import new_scratch_dir
 
@@ -85,3 +85,22 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95 or more, and its group."""
     return neighbours.similar_vectors(_table(spark, tables_dir, "embeddings"), 0.95)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), components=8)
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer fall together on each document."""
+    return alignment.align_documents(_table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def round_trip_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of token ids, with digests of the ids and of the bytes they decode to."""
+    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = bytepairs.decode_texts(bytepairs.encode_texts(_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

@@ -214,11 +214,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: st
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+        for batch in batches:
+            encoded = encoder.encode(batch.column(1))
+            for at in range(0, batch.num_rows, 1000):
                 rows = []
-                for i, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                for i, ids in zip(batch.column(0).slice(at, 1000).to_pylist(), encoded):
                     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     starts = [0, *ends[:-1]]
                     rows += [(i, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(starts, ends))]

@@ -130,7 +130,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, id_co
             if out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{root}/{name}")
-            payloads = [ids.astype(kind).tobytes() for ids in encoder.encode(batch.column(1).to_pylist())]
+            payloads = [ids.astype(kind).tobytes() for ids in encoder.encode(batch.column(1))]
             records = framed(payloads)
             out.write(b"".join(records))
             lengths = np.array([len(r) for r in records])

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -147,7 +148,7 @@ def test_language_is_learned_and_scored_alike_in_any_batch(spark, docs, no_docs)
 def test_encoder_equals_the_tokenizer(tokenizer, texts):
     encoder = text_encoder(tokenizer)
     odd = [" ab", "ab  ab cd", "ab \n ab", "cd ab ", "é\x85 ab\x1c ab"]
-    for text, ids in zip(texts + odd, encoder.encode(texts + odd)):
+    for text, ids in zip(texts + odd, encoder.encode(pa.array(texts + odd))):
         assert ids.tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -157,7 +158,7 @@ def test_records_round_trip_in_order(spark, docs, texts, tokenizer, no_docs, scr
     read = records.read_token_records(spark, folder).withColumn("n_tokens", F.length("ids") / 4)
     found = {r.id: r for r in records.with_token_starts(read).collect()}
     start = 0
-    for i, ids in enumerate(text_encoder(tokenizer).encode(texts)):
+    for i, ids in enumerate(text_encoder(tokenizer).encode(pa.array(texts))):
         assert (found[i].start, bytes(found[i].ids)) == (start, ids.tobytes())
         start += len(ids)
     assert records.write_token_records(no_docs, f"file://{scratch}/none", tokenizer).count() == 0
@@ -208,7 +209,7 @@ def test_pieces_are_packed_once_without_gaps(docs, texts, tokenizer, no_docs):
     for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == len(joined.get(r.doc_id, b"")) // 4
         joined[r.doc_id] = joined.get(r.doc_id, b"") + bytes(r.ids)
-    assert joined == {i: ids.tobytes() for i, ids in enumerate(text_encoder(tokenizer).encode(texts))}
+    assert joined == {i: ids.tobytes() for i, ids in enumerate(text_encoder(tokenizer).encode(pa.array(texts)))}
     filled = Counter()
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled[r.sequence_id]
