@@ -29,6 +29,7 @@ from landfall.llm.tokens import OncePerWord, ids_by_text, split_words, text_grou
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTE_CHARACTERS = {b: 0x100 + b for b in range(256)}  # the character for each byte; none is white space
 BETWEEN = chr(0x200)  # stands between two cuts, in no piece
+KEPT_WORDS = 300_000
 CALL_CHARS = 100_000  # that the model encodes at once
 
 
@@ -71,8 +72,8 @@ def serialized_model(entries: list[bytes]) -> bytes:
     return b"".join([*pieces, piece("<unk>", 0.0, unknown), field(2, trainer), field(3, unchanged)])
 
 
-class BytePairCodec:
-    """Encodes and decodes with the entries and ranks of a vocabulary, in which each single byte has an entry.
+class BytePairEncoder:
+    """Encodes with the entries and ranks of a vocabulary, in which each single byte has an entry.
 
     `pattern` must begin a new cut at a space between two other characters.
     """
@@ -82,15 +83,11 @@ class BytePairCodec:
         self.ids = np.array([ranks[e] for e in entries], np.uint32)
         self.pattern = regex.compile(pattern)
         self.model = SentencePieceProcessor(model_proto=serialized_model(entries))
-        by_id = [b""] * (int(self.ids[-1]) + 1)
-        for entry, rank in ranks.items():
-            by_id[rank] = entry
-        self.entry_bytes = pa.array(by_id, pa.binary())
         # entries that merging doesn't lead to: a cut that equals one is that entry all the same
         self.unmerged = {}
         found = self._merge([as_characters(e) for e in entries])
         self.unmerged = {as_characters(e): i for i, (e, own) in enumerate(zip(entries, found)) if own.tolist() != [i]}
-        self.word_ids = OncePerWord(self._encode_words)
+        self.word_ids = OncePerWord(self._encode_words, KEPT_WORDS)
 
     def _merge(self, cuts: list[str]) -> list[np.ndarray]:
         """The pieces of each cut, which is not empty."""
@@ -124,17 +121,28 @@ class BytePairCodec:
             words, ends = split_words(group)
             yield from ids_by_text(self.word_ids(words), ends)
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that each row's ids, given as 32-bit little-endian numbers, stand for."""
-        ends = np.cumsum([0, *pc.binary_length(ids).to_pylist()]) // 4
-        numbers = np.frombuffer(b"".join(ids.to_pylist()), "<u4")
-        return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), self.entry_bytes.take(pa.array(numbers))), b"")
+
+def decode_ids(ids: pa.Array, entries: pa.Array) -> pa.Array:
+    """The bytes that each row's ids, given as 32-bit little-endian numbers, stand for; `entries` has those of each id."""
+    ends = np.cumsum([0, *pc.binary_length(ids).to_pylist()]) // 4
+    numbers = np.frombuffer(b"".join(ids.to_pylist()), "<u4")
+    return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), entries.take(pa.array(numbers))), b"")
 
 
 @cache
-def byte_pair_codec(path: str) -> BytePairCodec:
-    """One codec for each rank file and Python process."""
-    return BytePairCodec(read_ranks(path))
+def entries_by_id(path: str) -> pa.Array:
+    """The bytes of every id of a rank file."""
+    ranks = read_ranks(path)
+    entries = [b""] * (max(ranks.values()) + 1)
+    for entry, rank in ranks.items():
+        entries[rank] = entry
+    return pa.array(entries, pa.binary())
+
+
+@cache
+def byte_pair_encoder(path: str) -> BytePairEncoder:
+    """One encoder for each rank file and Python process."""
+    return BytePairEncoder(read_ranks(path))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,9 +152,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     other columns are not read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = byte_pair_codec(ranks_path)
+        encoder = byte_pair_encoder(ranks_path)
         for batch in batches:
-            encoded = codec.encode(batch.column(1))
+            encoded = encoder.encode(batch.column(1))
             for at in range(0, batch.num_rows, 1000):
                 ids = batch.column(0).slice(at, 1000)
                 yield pa.RecordBatch.from_arrays([ids, pa.array([next(encoded).tobytes() for _ in ids], pa.binary())], names=["id", "ids"])
@@ -158,10 +166,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 def decode_texts(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:
     """Add `decoded`, the UTF-8 bytes that each row's `ids` stand for. Null ids have none."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = byte_pair_codec(ranks_path)
-        for batch in batches:
-            ids = pc.fill_null(batch.column(1), b"")
-            yield pa.RecordBatch.from_arrays([*batch.columns, codec.decode(ids)], names=["id", "ids", "decoded"])
+        entries = entries_by_id(ranks_path)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                decoded = decode_ids(pc.fill_null(batch.column(1), b""), entries)
+                yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=["id", "ids", "decoded"])
 
     rows = encoded.select(F.col(f"`{id_col}`").cast("long").alias("id"), "ids")
     return rows.mapInArrow(decode, "id long, ids binary, decoded binary").withColumnRenamed("id", id_col)

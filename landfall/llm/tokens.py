@@ -15,7 +15,7 @@ END_ID = 0
 KEPT_WORDS = 1_000_000  # by default; this bounds their memory, not the result
 KEPT_BYTES = 40  # longer words are not kept
 # Texts are encoded in groups of about so many bytes, which bounds a task's memory.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
 JOINED_BYTES = 1000  # of words that are encoded as one text
 SPACES = r"\s\v\x1c-\x1f\x{85}\p{Z}"
 UNBREAKABLE = f"^ | $| [{SPACES}]|[{SPACES}] "

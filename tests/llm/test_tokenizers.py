@@ -46,10 +46,10 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(odd_docs, odd_texts)
 
 def test_an_entry_that_merging_misses_is_found_whole():
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 300, b"abcd": 301}
-    codec = bytepairs.BytePairCodec(ranks)
+    encoder = bytepairs.BytePairEncoder(ranks)
     plain = tiktoken.Encoding("plain", pat_str=bytepairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = ["abcd", "abcde", "abcd.abcd", "xab abcd"]
-    assert [ids.tolist() for ids in codec.encode(pa.array(texts))] == [plain.encode_ordinary(t) for t in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [plain.encode_ordinary(t) for t in texts]
 
 
 def plain_alignment(texts, byte_path, piece_path):
