@@ -16,17 +16,19 @@ lazily; `backfill_star` writes the same tables and `tests/` check both agree.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import SAS_EPOCH
 from landfall.model import CLEANED_COLUMNS, CODE_LISTS, FACT_COLUMNS, LOOKUP_TABLE_NAMES, STAGED_COLUMNS, STAR_TABLE_NAMES, STAR_TABLES
-from landfall.operators import cleaning, codelists, profiling, quality
+from landfall.operators import cleaning, codelists, dependencies, nearest, profiling, quality
 from landfall.operators.codelists import build_code_lookup
-from landfall.plans import analytics, stays, warehouse
+from landfall.plans import analytics, completeness, rolling, stays, visits, warehouse
 from landfall.plans.cleaned_store import clean_to_storage, merge_new_filings
 from landfall.plans.star import Star, build_lookups
 from landfall.plans.warehouse import Warehouse, load_dates, load_facts, load_visitors, seed_visitors, stage_days
@@ -44,6 +46,7 @@ from landfall.sources.text import read_headed_lines
 log = logging.getLogger(__name__)
 
 FULL_YEAR = ("20160101", "20161231")
+PLACEHOLDER_CODES = ("XXX", "888", "UNK", "99", "unknown")  # listed, but they name no port, state or airline
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,6 +83,11 @@ def full_star(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0
     )
 
 
+def stored_star(spark: SparkSession, tables_dir: str) -> Star:
+    """The same star over the cleaned dataset on storage, which stable event ids need."""
+    return replace(full_star(spark, tables_dir), cleaned=_cleaned_on_storage(spark, tables_dir, new_scratch_dir(spark, "cleaned")), cleaned_with_copies=None)
+
+
 # --- The four questions -----------------------------------------------------
 
 
@@ -172,6 +180,43 @@ def airline_monthly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.airline_monthly_share(star.visits)
 
 
+def visits_as_of_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact of the 2016 star with its visitor's age, gender and occupation on the arrival day."""
+    star = stored_star(spark, tables_dir)
+    return visits.visits_as_of_arrival(star.fact_visit_event, stays.visitor_history(star.cleaned))
+
+
+def overlapping_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of the 2016 star that share a night with another stay of the same visitor number."""
+    return visits.overlapping_stays(stored_star(spark, tables_dir).fact_visit_event.checkpoint())
+
+
+def stay_survival(spark: SparkSession, tables_dir: str, report_day: str = "20161231") -> DataFrame:
+    """The share of visitors who stay longer than each length of stay, per visa category."""
+    return visits.stay_survival(full_star(spark, tables_dir).visits, report_day)
+
+
+def suggest_listed_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every unlisted port, state and airline code of the facts the listed code it was most likely meant to be."""
+    star = full_star(spark, tables_dir)
+    dims = {"port_code": ("dim_port", "port_code"), "address_code": ("dim_address", "address_code"), "airline_iata": ("dim_airline", "iata_designator")}
+    carried = star.visits.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("code")) for c in dims])))
+    carried = carried.groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("facts")).checkpoint()
+    known = reduce(DataFrame.unionByName, [star.table(dim).select(F.lit(c).alias("column_name"), F.col(key).alias("code")) for c, (dim, key) in dims.items()])
+    known = known.where(F.col("code").isNotNull()).distinct()
+    unlisted = carried.where(F.col("code").isNotNull()).join(known, ["column_name", "code"], "left_anti")
+    listed = known.where(~F.col("code").isin(*PLACEHOLDER_CODES)).join(carried, ["column_name", "code"], "left").fillna(0, ["facts"])
+    return nearest.nearest_listed_codes(unlisted, listed)
+
+
+def rolling_port_visitors(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0], last_day: str = FULL_YEAR[1], window_days: int = 28) -> DataFrame:
+    """Each port's distinct visitors of the past 28 days, from summaries stored for each arrival day."""
+    root = new_scratch_dir(spark, "visitor-summaries")
+    days = [d.strftime("%Y%m%d") for d in pd.date_range(*FULL_YEAR)]
+    rolling.store_day_summaries(full_star(spark, tables_dir).visits, root, days)
+    return rolling.rolling_visitors(spark, root, first_day, last_day, window_days)
+
+
 # --- Reports over the cleaned arrivals -----------------------------------------
 
 
@@ -211,6 +256,17 @@ def profile_raw_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.profile_columns(raw_arrivals(spark, tables_dir))
 
 
+def find_column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which raw arrival columns, alone or in pairs, determine others with one exception in 1,000 rows."""
+    return dependencies.find_dependencies(raw_arrivals(spark, tables_dir), largest_set=2, one_in=1000)
+
+
+def incomplete_arrival_days(spark: SparkSession, tables_dir: str, first_day: str = FULL_YEAR[0], load_date: str = "20160915") -> DataFrame:
+    """Ports and arrival days that seem to lack records, among those filed by the load date."""
+    filed = raw_arrivals(spark, tables_dir).where(F.col("dtadfile") <= load_date)
+    return completeness.incomplete_arrival_days(cleaning.clean_arrivals(filed), first_day, load_date)
+
+
 def conform_address_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned arrivals with unlisted state codes sent to '99'."""
     address = build_code_lookup(read_table(spark, tables_dir, "code_list_lines"), "address")

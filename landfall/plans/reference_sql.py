@@ -695,3 +695,74 @@ PROFILE_RAW_ARRIVALS_SQL = " UNION ALL ".join(
     (_TEXT_PROFILE if f.dataType.simpleString() == "string" else _NUMBER_PROFILE).format(c=f.name)
     for f in RAW_ARRIVAL_SCHEMA.fields
 )
+
+VISITS_AS_OF_ARRIVAL_SQL = f"""
+SELECT f.event_id, f.visitor_id, f.arrdate_id, h.version, h.age, h.gender, h.occup
+FROM ({BACKFILL_STAR_SQL}) f LEFT JOIN ({BUILD_VISITOR_HISTORY_SQL}) h
+ON f.visitor_id = h.visitor_id AND f.arrdate_id >= CAST(h.valid_from AS INTEGER)
+  AND (h.valid_to IS NULL OR f.arrdate_id < CAST(h.valid_to AS INTEGER))"""
+
+OVERLAPPING_STAYS_SQL = f"""
+WITH stays AS (
+  SELECT event_id, visitor_id, arrdate_id, depdate_id FROM ({BACKFILL_STAR_SQL})
+  WHERE depdate_id <> 19000101 AND depdate_id > arrdate_id AND visitor_id <> -1
+)
+SELECT a.event_id, a.visitor_id, a.arrdate_id, a.depdate_id, count(*) AS overlaps
+FROM stays a JOIN stays b ON a.visitor_id = b.visitor_id AND a.event_id <> b.event_id
+  AND a.arrdate_id < b.depdate_id AND b.arrdate_id < a.depdate_id
+GROUP BY ALL"""
+
+STAY_SURVIVAL_SQL = f"""
+WITH stays AS (
+  SELECT visa_id, depdate_id <> 19000101 AND depdate_id <= 20161231 AS has_ended,
+    date_diff('day', strptime(CAST(arrdate_id AS VARCHAR), '%Y%m%d'),
+      strptime(CAST(CASE WHEN depdate_id <> 19000101 AND depdate_id <= 20161231 THEN depdate_id ELSE 20161231 END AS VARCHAR), '%Y%m%d')) AS days
+  FROM ({BACKFILL_STAR_SQL}) WHERE arrdate_id <= 20161231 AND (depdate_id = 19000101 OR depdate_id >= arrdate_id)
+),
+ends AS (
+  SELECT e.visa_id, e.days, (SELECT count(*) FROM stays s WHERE s.visa_id = e.visa_id AND s.days >= e.days) AS at_risk, e.ended
+  FROM (SELECT visa_id, days, count(*) AS ended FROM stays WHERE has_ended GROUP BY ALL) e
+)
+SELECT visa_id, days, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY visa_id ORDER BY days) AS staying FROM ends"""
+
+INCOMPLETE_ARRIVAL_DAYS_SQL = "WITH" + _CLEANED.replace("FROM arrivals_raw", "FROM arrivals_raw WHERE dtadfile <= '20160915'") + """,
+counts AS (
+  SELECT i94port AS port_code, strptime(date, '%Y%m%d') AS day, count(*) AS n
+  FROM cleaned WHERE date BETWEEN '20160101' AND '20160915' GROUP BY ALL
+),
+grid AS (
+  SELECT p.port_code, d.day, coalesce(c.n, 0) AS arrivals
+  FROM (SELECT DISTINCT port_code FROM counts) p
+  CROSS JOIN (SELECT unnest(generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2016-09-15', INTERVAL 1 DAY)) AS day) d
+  LEFT JOIN counts c ON c.port_code = p.port_code AND c.day = d.day
+),
+compared AS (
+  SELECT g.port_code, g.day, g.arrivals, median(e.arrivals) AS expected, list(e.arrivals) FILTER (e.arrivals IS NOT NULL) AS earlier
+  FROM grid g LEFT JOIN grid e ON e.port_code = g.port_code AND date_diff('day', e.day, g.day) IN (7, 14, 21, 28) GROUP BY ALL
+),
+spreads AS (SELECT *, list_median(list_transform(earlier, lambda x: abs(x - expected))) AS spread FROM compared)
+SELECT port_code, strftime(day, '%Y%m%d') AS date, arrivals, expected, spread,
+  coalesce(expected - arrivals > 4 * greatest(sqrt(expected), 1.5 * spread), false) AS incomplete FROM spreads"""
+
+SUGGEST_LISTED_CODES_SQL = _WITH_STAR + _FK_KEYS + r""",
+carried AS (
+  SELECT column_name, code, count(*) AS facts FROM (
+    SELECT 'port_code' AS column_name, port_code AS code FROM fact UNION ALL
+    SELECT 'address_code', address_code FROM fact UNION ALL SELECT 'airline_iata', airline_iata FROM fact) GROUP BY ALL
+),
+listed AS (
+  SELECT DISTINCT column_name, code FROM (
+    SELECT 'port_code' AS column_name, port_code AS code FROM dim_port UNION ALL
+    SELECT 'address_code', address_code FROM dim_address UNION ALL SELECT 'airline_iata', iata_designator FROM dim_airline)
+  WHERE code NOT IN ('XXX', '888', 'UNK', '99', 'unknown')
+),
+pairs AS (
+  SELECT o.column_name, o.code, o.facts, l.code AS listed, coalesce(c.facts, 0) AS carried,
+    levenshtein(upper(regexp_replace(o.code, '^\s+|[\s*]+$', '', 'g')), upper(regexp_replace(l.code, '^\s+|[\s*]+$', '', 'g'))) AS distance
+  FROM orphans o JOIN listed l USING (column_name) LEFT JOIN carried c ON c.column_name = l.column_name AND c.code = l.code
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY column_name, code, distance) AS candidates,
+    row_number() OVER (PARTITION BY column_name, code ORDER BY distance, carried DESC, listed) AS place FROM pairs
+)
+SELECT column_name, code, facts, listed AS suggested, distance, candidates FROM ranked WHERE place = 1"""

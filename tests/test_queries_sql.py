@@ -17,6 +17,7 @@ FAST = [
     "export_lookups_json", "land_raw_parquet", "clean_arrivals", "distinct_arrival_dates",
     "distinct_departure_dates", "join_fact_visitor", "load_window_report",
     "build_visitor_history", "visitors_present", "overstay_report", "profile_raw_arrivals",
+    "visits_as_of_arrival", "overlapping_stays", "stay_survival", "incomplete_arrival_days", "suggest_listed_codes",
 ]
 
 WRITING = [
@@ -34,7 +35,8 @@ def test_job_matches_its_sql(spark, small_tables, name):
 
 ODD = ["clean_arrivals", "build_port_lookup", "build_airline_lookup", "top_ports", "check_foreign_keys",
        "duplicate_report", "late_arrival_days", "visitor_conflicts", "slice_code_list", "backfill_star",
-       "build_visitor_history", "visitors_present", "overstay_report", "profile_raw_arrivals"]
+       "build_visitor_history", "visitors_present", "overstay_report", "profile_raw_arrivals",
+       "visits_as_of_arrival", "stay_survival", "incomplete_arrival_days"]
 
 
 @pytest.mark.parametrize("name", ODD)
