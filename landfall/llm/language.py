@@ -65,16 +65,25 @@ def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of the buckets (a row for each language) and of the languages."""
+    """Log-probabilities of the buckets (a row for each language) and of the languages.
+
+    `usual` is the mean log-probability of an n-gram in a text of each language.
+    """
 
     languages: tuple[str, ...]
     log_buckets: np.ndarray
     log_languages: np.ndarray
+    usual: np.ndarray
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The most probable language of each text, its probability and the text's fit; `und`, 0 and no fit without letters.
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The most probable language of each text and its probability; `und` and 0 without letters."""
+        The fit is by how much the text's n-grams are more probable, on
+        average, than usual in that language. It doesn't depend on the length,
+        and lies far below 0 for languages that the model doesn't know.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
         buckets, counts, known = gram_buckets(texts)
         scores = np.tile(self.log_languages[:, None], len(texts)).astype(float)
         if known.any():
@@ -83,22 +92,30 @@ class LanguageModel:
                 row[known] += np.add.reduceat(values[buckets], first, dtype=float)
         best = scores.argmax(axis=0)
         share = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-        return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, share, 0.0)
+        mean = (scores[best, np.arange(len(texts))] - self.log_languages[best]) / np.maximum(counts, 1)
+        names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
+        return names, np.where(known, share, 0.0), np.where(known, mean - self.usual[best], np.nan)
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
     """Learn from texts with a language; rows where either is null are left out.
 
-    About `max_rows` rows are used, those with the smallest hashes of their
-    texts, so a rerun learns the same; equal texts are used together. Their buckets are counted in Spark
+    About `max_rows` rows are used, shared out so that a rare language keeps all
+    of its own: those with the smallest hashes of their texts, so a rerun learns
+    the same; equal texts are used together. Their buckets are counted in Spark
     tasks; each task returns one row of counts for each language it met.
     Without any such row the model has no languages and answers `und`.
     """
     text, lang = F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")
     rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(text.alias("text"), lang.alias("lang"))
-    total = rows.count()
-    bound = min(1.0, max_rows / max(total, 1))
-    chosen = rows.where(F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 11) < int(bound * (1 << 53))) if bound < 1 else rows
+    shares, rest = [], max_rows
+    by_language = sorted(rows.groupBy("lang").count().collect(), key=lambda r: r["count"])  # one row for each language
+    for i, (name, n) in enumerate(by_language):
+        used = min(n, rest // (len(by_language) - i))
+        shares += [F.lit(name), F.lit(int(used / n * (1 << 53)))]
+        rest -= used
+    drawn = F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 11)
+    chosen = rows.where(drawn < F.create_map(*shares)[F.col("lang")]) if shares else rows
 
     def count(batches):
         counted: dict[str, np.ndarray] = {}
@@ -122,7 +139,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     row = np.searchsorted(np.array(languages, str), summed["lang"].to_numpy(str))
     np.add.at(counts, (row, summed["bucket"].to_numpy(int)), summed["n"].to_numpy(float))
     texts = np.bincount(row, weights=summed["texts"].to_numpy(float), minlength=len(languages))
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32), np.log(texts / max(texts.sum(), 1)))
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    return LanguageModel(languages, np.log(shares).astype(np.float32), np.log(texts / max(texts.sum(), 1)), (shares * np.log(shares)).sum(axis=1))
 
 
 def _groups(texts: list[str | None]):
@@ -139,21 +157,23 @@ def _groups(texts: list[str | None]):
 
 
 def predicted_language(text: Column, model: LanguageModel, spark) -> Column:
-    """A struct of `lang` and `score` (0 to 1) for a text column.
+    """A struct of `lang`, `score` (0 to 1) and `fit` for a text column, as `LanguageModel.predict` gives them.
 
-    Null texts and texts without a letter get `und` and 0. On a tie the
+    Null texts and texts without a letter get `und`, 0 and null. On a tie the
     language that sorts first is taken. The model is broadcast; its size is
     fixed by the buckets and the languages.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @arrow_udf("lang string, score double")
+    @arrow_udf("lang string, score double, fit double")
     def predict(texts: pa.Array) -> pa.Array:
-        langs, scores = [], [np.empty(0)]
+        langs, scores, fits = [], [np.empty(0)], [np.empty(0)]
         for part in _groups(texts.to_pylist()):
             found = shared.value.predict(part)
             langs += found[0]
             scores.append(found[1])
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(np.concatenate(scores))], names=["lang", "score"])
+            fits.append(found[2])
+        return pa.StructArray.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(fits), from_pandas=True)], names=["lang", "score", "fit"])
 
     return predict(text)

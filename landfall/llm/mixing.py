@@ -10,9 +10,9 @@ keeps its probability. A very long document needs many others to make up for
 it, so the largest are settled first, against all others at once.
 
 Blocks of a source are settled side by side; each
-holds back a dozen documents of all sizes and leaves at most two others open.
+holds back thirty documents of all sizes and leaves at most two others open.
 They form the next, much smaller blocks. What the last block of a source leaves
-is the landing problem, small enough to try all choices and take the one whose
+is the landing problem, small enough to find, among all choices, the one whose
 size is nearest to what is expected.
 """
 
@@ -30,7 +30,8 @@ from landfall.session import ensure_checkpoint_dir
 BLOCK_ROWS = 1024
 MOST_REPEATS = 3
 LARGEST = 12  # documents of a block that are settled first, against all others
-HELD_BACK = 12  # documents of a block for the landing problem
+HELD_BACK = 30  # documents of a block for the landing problem
+LANDING_ERROR = 0.001  # of the expected size: with less, the number of documents counts more
 MOST_OPEN = HELD_BACK + 2  # documents that a block leaves to the next level
 
 
@@ -96,11 +97,34 @@ def balance(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator)
 
 
 def nearest_choice(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """The choice (1 or 0 for each document) whose number is less than one off and whose size is nearest to what is expected."""
-    choices = np.arange(1 << len(sizes))[:, None] >> np.arange(len(sizes)) & 1
-    off = np.abs(choices @ sizes - sizes @ chances)
-    off[np.abs(choices.sum(axis=1) - chances.sum()) >= 1] = np.inf
-    return choices[off.argmin()].astype(float)
+    """The choice (1 or 0 for each document) whose size is nearest to what is expected and whose number is less than one off.
+
+    Where only a few documents are to be taken, no such choice may come near
+    the size. Then the number may be off by one more, and so on. All choices of one half of the documents are matched with those of the
+    other half that fit best, found by bisection.
+    """
+    half, size, number = len(sizes) // 2, sizes @ chances, chances.sum()
+    halves = []
+    for own in (sizes[:half], sizes[half:]):
+        choices = np.arange(1 << len(own))[:, None] >> np.arange(len(own)) & 1
+        order = np.lexsort((choices @ own, choices.sum(axis=1)))
+        choices = choices[order]
+        halves.append((choices, choices.sum(axis=1), choices @ own))
+    (first, first_number, first_size), (second, second_number, second_size) = halves
+    best = np.inf, None
+    totals = sorted(range(len(sizes) + 1), key=lambda total: abs(total - number))
+    for total in totals:
+        if abs(total - number) >= 1 and best[0] <= LANDING_ERROR * size:
+            break
+        for taken in range(max(0, total - len(sizes) + half), min(half, total) + 1):
+            a, b = np.flatnonzero(first_number == taken), np.flatnonzero(second_number == total - taken)
+            after = np.searchsorted(second_size[b], size - first_size[a])
+            for place in (np.maximum(after - 1, 0), np.minimum(after, len(b) - 1)):
+                off = np.abs(first_size[a] + second_size[b[place]] - size)
+                i = int(off.argmin())
+                if off[i] < best[0]:
+                    best = off[i], np.concatenate([first[a[i]], second[b[place[i]]]])
+    return best[1].astype(float)
 
 
 def _flight(seed: int, level: int):
@@ -141,7 +165,7 @@ def cycle_weights(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> D
 
 
 def mix_sources(docs: DataFrame, size: Column, weigh=cycle_weights, id_col: str = "doc_id", source_col: str = "source", seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: id, `size`, `source_size`, `target`, `copies`, `taken`.
+    """How often the mix takes each document: id, `size`, `source_size`, `target`, `taken`, `copies`.
 
     `size` is a whole number for each row; `weigh` adds a positive `weight` to
     a table with one row for each `source`. `taken` is `size` times `copies`,
@@ -176,4 +200,4 @@ def mix_sources(docs: DataFrame, size: Column, weigh=cycle_weights, id_col: str
     for more in settled[1:]:
         done = done.unionByName(more)
     copies = (F.col("_whole") + F.col("_part")).cast("int")
-    return done.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+    return done.select(F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -190,7 +191,8 @@ def similar_vectors(rows: DataFrame, threshold: float = 0.95, id_col: str = "vec
     counts the other vectors linked directly, `component_id` is the smallest id
     reachable over links, and `kept` marks the vector that has that id. Null,
     empty and zero vectors, and those with null or non-finite components, are
-    linked with nothing; vectors of an unusual length only with equal ones.
+    linked with nothing. Vectors of different lengths are never linked; each
+    length has a forest of its own.
     Equal vectors count as many but are compared once. Other columns are not read.
     """
     spark = rows.sparkSession
@@ -200,21 +202,26 @@ def similar_vectors(rows: DataFrame, threshold: float = 0.95, id_col: str = "vec
     usable = F.coalesce(~F.exists(vector, unusable) & F.exists(vector, lambda x: x != 0), F.lit(False))
     named = rows.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.when(usable, vector).alias("vector"))
     distinct = named.where(F.col("vector").isNotNull()).groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    sample = distinct.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    lengths = sample.map(len)
-    usual = int(lengths.mode().iloc[0]) if len(lengths) else 1
-    vectors = np.stack(sample[lengths == usual].to_list()) if len(lengths) else np.ones((1, 1))
-    # a split for every 12 sampled vectors at most, so the forest's size is bounded by the sample's
-    forest = spark.sparkContext.broadcast(grow_forest(unit_rows(vectors), distinct.count(), threshold, seed=seed))
+    forests, leaves = {}, 0
+    for length, n in sorted(map(tuple, distinct.groupBy(F.size("vector")).count().collect())):
+        sample = distinct.where(F.size("vector") == length).orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(SAMPLE_ROWS)
+        # a split for every 12 sampled vectors at most, so a forest's size is bounded by its sample's
+        forest = grow_forest(unit_rows(np.stack(sample.select("vector").toPandas()["vector"])), n, threshold, seed=seed)
+        forests[length] = leaves, forest
+        leaves += 1 + max(~min(tree.left.min(), tree.right.min()) for tree in forest)
+    shared = spark.sparkContext.broadcast(forests)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                leaves = leaves_of(unit_rows(_matrix(batch.column(0))), forest.value)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["vector", "id", "copies", "leaves"])
+            lengths = pc.list_value_length(batch.column(0)).to_numpy()
+            for length in np.unique(lengths):
+                own = batch.filter(pa.array(lengths == length))
+                first, forest = shared.value[length]
+                found = [first + x for x in leaves_of(unit_rows(_matrix(own.column(0))), forest)]
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found, pa.list_(pa.int64()))], names=["vector", "id", "copies", "leaves"])
 
     kind = distinct.schema["vector"].dataType.simpleString()
-    placed = distinct.where(F.size("vector") == usual).mapInArrow(place, f"vector {kind}, id long, copies long, leaves array<long>")
+    placed = distinct.mapInArrow(place, f"vector {kind}, id long, copies long, leaves array<long>")
     in_leaves = placed.withColumn("leaf", F.explode("leaves"))
     blocks = in_leaves.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))

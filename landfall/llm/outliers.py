@@ -29,7 +29,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 CORE_SHARE = 0.5  # of a group's points, for the estimate
 STEPS = 4  # improvements of the core before the last estimate
-MIN_GROUP_TEXTS = 50
+SHARED_TEXTS = 50  # a source with so many different texts counts as much for its estimate as its language does
 REJECTED_SHARE = 1e-5  # of ordinary points, were they normally distributed
 # The statistics, each with the least spread it is given: differences below a few of these are never unusual.
 STATISTICS = {
@@ -65,9 +65,8 @@ def _spread_factor(share: float) -> float:
     return share / chi_square_share(chi_square_bound(share, DIMENSIONS), DIMENSIONS + 2)
 
 
-def _with_root(estimates: DataFrame) -> DataFrame:
+def _with_root(estimates: DataFrame, floors: tuple[float, ...] = tuple(floor for _, floor in STATISTICS.values())) -> DataFrame:
     """Replace covariances `c{i}{j}` by the lower triangular root `r{j}{i}` of the covariance matrix."""
-    floors = [floor for _, floor in STATISTICS.values()]
     for i, j in ((i, j) for i in range(DIMENSIONS) for j in range(i + 1)):
         rest = F.col(f"c{j}{i}") - sum((F.col(f"r{i}{k}") * F.col(f"r{j}{k}") for k in range(j)), F.lit(0.0))
         root = F.sqrt(F.greatest(rest, F.lit(0.0)) + floors[i] ** 2) if i == j else rest / F.col(f"r{j}{j}")
@@ -128,16 +127,32 @@ def robust_estimates(points: DataFrame) -> DataFrame:
     return _moments(ordinary.groupBy("group").agg(*_sums()), _spread_factor(0.975)).checkpoint()
 
 
+def _blended_estimates(owners: DataFrame, estimates: DataFrame) -> DataFrame:
+    """An estimate for each `owner`: its own and that of its `language`, weighed by its number `n` of texts.
+
+    The weight changes little with each text, so no verdict hangs on a count.
+    """
+    values = F.struct(*[c for c in estimates.columns if c != "group"])
+    own, shared = (estimates.select(F.col("group").alias(key), values.alias(name)) for key, name in (("owner", "own"), ("language", "shared")))
+    joined = owners.join(own, "owner").join(shared, "language")
+    weight = F.col("n") / (F.col("n") + SHARED_TEXTS)
+    blend = lambda value: weight * value("own") + (1 - weight) * value("shared")
+    product = lambda i, j: lambda name: sum((F.col(f"{name}.r{i}{k}") * F.col(f"{name}.r{j}{k}") for k in range(min(i, j) + 1)), F.lit(0.0))
+    means = {f"m{i}": blend(lambda name, i=i: F.col(f"{name}.m{i}")) for i in range(DIMENSIONS)}
+    covariances = {f"c{i}{j}": blend(product(i, j)) for i, j in PAIRS}
+    return _with_root(joined.withColumns(means | covariances).withColumnRenamed("owner", "group"), floors=(0.0,) * DIMENSIONS)
+
+
 def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """A verdict for each document: id, the five text measures, `base_failed`, `distance`, `kept`.
+    """A verdict for each document: id, the five text measures, `base_failed`, `kept`, `distance`.
 
     `base_failed` marks texts with fewer than 20 words (so also null and empty
     texts) or with over 30% of their words in repeated 8-word windows; they are
     rejected and take no part in the estimates, and their `distance` is null.
     The others are kept unless their squared distance is beyond what all but
     one in 100,000 normally distributed points have. A null language or source
-    is a value of its own. Sources with fewer than 50 different texts in a
-    language are estimated together. Repeated rows give repeated result rows. Other columns
+    is a value of its own. The fewer different texts a source has in a
+    language, the more its estimate leans on that of the whole language. Repeated rows give repeated result rows. Other columns
     of `docs` are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -152,17 +167,17 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     measures = [c for c in measured.columns if c[:2] == "n_" or c == "word_chars"]
     # texts with the same measures are the same point
     different = ordinary.select("owner", "lang", *measures, *statistics).distinct().checkpoint()
-    owners = different.groupBy("owner", "lang").agg(F.count(F.lit(1)).alias("n"))
-    shared = F.to_json(F.struct("lang"))
-    groups = owners.select("owner", F.when(F.col("n") >= MIN_GROUP_TEXTS, F.col("owner")).otherwise(shared).alias("group")).checkpoint()
-    points = with_group_values(ordinary, groups, "owner").select(id_col, "group", *measures, *statistics)
-    core = with_group_values(different, groups, "owner").select("group", *measures, *statistics).distinct().select("group", *statistics).checkpoint()
-    judged = _with_distance(points, robust_estimates(core)).withColumn("base_failed", F.lit(False))
+    language = F.concat(F.lit("all of "), F.to_json(F.struct("lang"))).alias("language")
+    owners = different.groupBy("owner", language).agg(F.count(F.lit(1)).alias("n"))
+    groups = F.explode(F.array("owner", language)).alias("group")
+    core = different.select(groups, *measures, *statistics).distinct().select("group", *statistics).checkpoint()
+    estimates = _blended_estimates(owners, robust_estimates(core)).checkpoint()
+    points = ordinary.select(id_col, F.col("owner").alias("group"), *measures, *statistics)
+    judged = _with_distance(points, estimates).withColumn("base_failed", F.lit(False))
     bound = chi_square_bound(1 - REJECTED_SHARE, DIMENSIONS)
     columns = [id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return (
         judged.select(*columns, "distance")
         .unionByName(measured.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance")))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= bound))
-        .withColumn("kept", F.coalesce("kept", F.lit(False)))
+        .select(*columns, F.coalesce(~F.col("base_failed") & (F.col("distance") <= bound), F.lit(False)).alias("kept"), "distance")
     )

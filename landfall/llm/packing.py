@@ -165,11 +165,13 @@ def pack_lengths(pieces: DataFrame, capacity: int, length_col: str = "length") -
     The pieces of a sequence lie one after another from offset 0 and hold at
     most `capacity` tokens. Each piece is placed once; repeated rows are pieces
     of their own. Lengths that are null or out of range raise ValueError.
+    Columns named `sequence_id` and `offset` are replaced.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
-    spark, columns = pieces.sparkSession, pieces.columns
-    keyed = pieces.withColumns({"_length": F.coalesce(F.col(f"`{length_col}`"), F.lit(0)).cast("int"), "_drawn": spread_fraction(*[F.col(f"`{c}`") for c in columns])})
-    keyed = keyed.checkpoint()
+    spark = pieces.sparkSession
+    whole = F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("row")
+    length = F.coalesce(F.col(f"`{length_col}`"), F.lit(0)).cast("int").alias("_length")
+    keyed = pieces.select(whole, length, spread_fraction(*[F.col(f"`{c}`") for c in pieces.columns]).alias("_drawn")).checkpoint()
     histogram = {r["_length"]: r["count"] for r in keyed.groupBy("_length").count().collect()}  # one row for each length
     if any(not 0 < x <= capacity for x in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
@@ -198,12 +200,11 @@ def pack_lengths(pieces: DataFrame, capacity: int, length_col: str = "length") -
                 slot = rows[np.searchsorted(rows[:, 1], ranks[mine], "right") - 1]
                 placed[0, mine] = slot[:, 2] + ranks[mine] - slot[:, 1]
                 placed[1, mine] = slot[:, 3]
-            kept = [batch.column(i) for i in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(placed[0]), pa.array(placed[1])], names=[*columns, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(placed[0]), pa.array(placed[1])], names=["row", "sequence_id", "offset"])
 
     ranked = with_rank(keyed, "_length", "_drawn", [], sum(histogram.values()))
-    schema = keyed.select(*[F.col(f"`{c}`") for c in columns], F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    return ranked.select(*[F.col(f"`{c}`") for c in columns], "_length", "rank").mapInArrow(place, schema)
+    schema = keyed.select("row", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
+    return ranked.select("row", "_length", "rank").mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

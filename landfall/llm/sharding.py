@@ -22,20 +22,22 @@ def interleave_sources(rows: DataFrame, shards: int, source_col: str, id_cols: l
     `seed` and the values of `id_cols`; rows equal in them are interchangeable.
     Each source begins at a fraction of its own, so that small sources spread
     over the shards instead of meeting in one. A null source is one source.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Columns named `shard` and `slot` are
+    replaced; all others are kept as they are.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    columns = rows.columns
     owner = F.coalesce(F.concat(F.lit("="), F.col(f"`{source_col}`").cast("string")), F.lit(""))
-    drawn = spread_fraction(*[F.col(f"`{c}`") for c in id_cols], seed=seed)
-    drawn_rows = rows.withColumns({"_owner": owner, "_drawn": drawn}).checkpoint()
+    ids = {f"_id{i}": F.col(f"`{c}`") for i, c in enumerate(id_cols)}
+    whole = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")])
+    drawn = spread_fraction(*ids.values(), seed=seed)
+    drawn_rows = rows.select(whole.alias("row"), owner.alias("_owner"), drawn.alias("_drawn"), *[c.alias(k) for k, c in ids.items()]).checkpoint()
     total = drawn_rows.count()
-    ranked = with_rank(drawn_rows, "_owner", "_drawn", id_cols, total)
+    ranked = with_rank(drawn_rows, "_owner", "_drawn", list(ids), total)
     start = spread_fraction(F.col("_owner"), seed=seed)
     placed = ranked.withColumn("_at", (F.col("rank") + start) / F.col("group_rows")).drop("rank", "group_rows").withColumn("_all", F.lit(0))
-    ordered = with_rank(placed, "_all", "_at", ["_owner", "_drawn", *id_cols], total)
+    ordered = with_rank(placed, "_all", "_at", ["_owner", "_drawn", *ids], total)
     return (
         ordered.withColumn("shard", F.expr(f"(rank * {shards}L) div group_rows").cast("int"))
         .withColumn("slot", F.col("rank") - F.expr(f"(shard * group_rows + {shards - 1}L) div {shards}L"))
-        .select(*[F.col(f"`{c}`") for c in columns], "shard", "slot")
+        .select("row.*", "shard", "slot")
     )

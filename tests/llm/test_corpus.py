@@ -125,6 +125,16 @@ def test_quality_rejects_junk_that_is_copied_often(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == {c[0] for c in clean}
 
 
+def test_one_more_text_hardly_changes_a_source(spark):
+    rng = random.Random(9)
+    common = [(i, words(rng, rng.randint(30, 200)), "en", "a") for i in range(200)]
+    other = [(1000 + i, words(rng, rng.randint(30, 200), letters="abcdefghijklmnop") + " $", "en", "b") for i in range(52)]
+    schema = "doc_id long, text string, lang string, source string"
+    judge = lambda n: {r.doc_id: r.distance for r in outliers.judge_texts(spark.createDataFrame(common + other[:n], schema)).collect()}
+    before, after = judge(49), judge(50)
+    assert all(abs(math.sqrt(after[i]) - math.sqrt(before[i])) < 0.3 for i in before)
+
+
 def test_chi_square_bounds_match_known_values():
     assert math.isclose(outliers.chi_square_bound(0.95, 4), 9.4877, abs_tol=1e-3)
     assert math.isclose(outliers.chi_square_bound(0.95, 3), 7.8147, abs_tol=1e-3)
@@ -136,7 +146,9 @@ def test_language_is_learned_and_scored_alike_in_any_batch(spark, docs, no_docs)
     rows = [(k, words(rng, 20, letters[k])) for k in "xy" for _ in range(80)]
     model = language.fit_language_model(spark.createDataFrame(rows[::2], "lang string, text string"))
     held_out = [t for _, t in rows[1::2]]
-    found, scores = model.predict(held_out)
+    found, scores, fits = model.predict(held_out)
+    foreign = model.predict([words(rng, 40, "jkqvwxyz")])[2]
+    assert foreign[0] < fits.min() - 0.5
     assert np.mean([a == b for a, (b, _) in zip(found, rows[1::2])]) > 0.95
     assert all(np.isclose(model.predict([t])[1][0], s) for t, s in zip(held_out, scores))
     assert model.predict([None, "", "12 !", held_out[0]])[0] == ["und"] * 3 + [found[0]]
@@ -202,6 +214,25 @@ def test_a_very_long_document_does_not_miss_the_target_beside_larger_sources(spa
             assert abs(r.taken - r.target) <= 0.002 * r.target
 
 
+def test_sources_of_a_few_documents_meet_their_targets():
+    rng = np.random.default_rng(3)
+    for n, chance in ((50, 0.04), (50, 0.08), (50, 0.28), (50, 0.97), (500, 0.01)):
+        sizes = np.sort(rng.lognormal(5.5, 1, n).round())[::-1]
+        for seed in range(5):
+            taken = mixing.settle(sizes, np.full(n, chance), np.random.default_rng(seed), last=True)
+            assert abs(taken @ sizes - chance * sizes.sum()) <= 0.005 * chance * sizes.sum()
+
+
+def test_landing_finds_the_best_of_all_choices():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 2, 5, 11):
+        sizes, chances = rng.integers(1, 2000, n).astype(float), rng.random(n)
+        found = mixing.nearest_choice(sizes, chances)
+        off = lambda choice: abs(choice @ sizes - chances @ sizes)
+        choices = [np.array([i >> k & 1 for k in range(n)], float) for i in range(1 << n)]
+        assert off(found) <= min(off(c) for c in choices if abs(c.sum() - chances.sum()) < 1)
+
+
 def test_pieces_are_packed_once_without_gaps(docs, texts, tokenizer, no_docs):
     pieces = packing.token_pieces(docs, tokenizer, 100)
     packed = packing.pack_lengths(pieces, 100).collect()
@@ -257,6 +288,16 @@ def test_shards_are_even_for_every_source(spark, rows):
             assert max(counts) - min(counts) <= 2
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    groups = [(length, rng.normal(size=length), n) for length, n in ((16, 10), (8, 4), (3, 1))]
+    made = [c + rng.normal(size=length) * 0.01 for length, c, n in groups for _ in range(n)]
+    rows = [(i, v.tolist(), "x", 0) for i, v in enumerate(made)]
+    found = neighbours.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string, copies int"))
+    assert [(r.n_links, r.component_id) for r in found.orderBy("vec_id").collect()] == [(9, 0)] * 10 + [(3, 10)] * 4 + [(0, 14)]
+    assert neighbours.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).isEmpty()
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(40, 32))
@@ -312,3 +353,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {tuple(h) for h in found["v1"].headers} == {("ETag", 'W/"1"'), ("date", "new"), ("Content-Length", "9")}
     assert all(found[f"h{n}"].payload == f"p{n - n % 50}" for n in range(400) if n % 50)
     assert revisits.resolve_revisits(spark.createDataFrame([], CAPTURES)).count() == 0
+
+
+def test_shards_and_sequences_keep_columns_of_any_name(spark):
+    names = ["rank", "_owner", "_length", "_drawn", "group_rows", "row"]
+    table = spark.createDataFrame([(i, "a", 5 + i, *range(i, i + 6)) for i in range(20)], f"doc_id long, source string, length long, {', '.join(f'`{n}` int' for n in names)}")
+    expected = sorted(tuple(r) for r in table.collect())
+    for result in (sharding.interleave_sources(table, 3, "source", ["doc_id"]), packing.pack_lengths(table, 64)):
+        assert sorted(tuple(r)[:-2] for r in result.collect()) == expected
