@@ -8,45 +8,56 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import language, mixing, outliers, packing, simhash
 from landfall.llm.measures import count_words
-from landfall.session import new_scratch_dir
+from landfall.session import ensure_checkpoint_dir, new_scratch_dir
 
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_FIT = -1.2  # texts of the learned languages reach -0.8, those of others hardly -1.5
 SEQUENCE_TOKENS = 2048
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a row in one, which no other column's name can clash with."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row as `row` with a number of its own, `key`, stored so that it lasts: ids may be null or shared."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    return docs.select(_whole(docs), F.monotonically_increasing_id().alias("key")).checkpoint()
+
+
 def keep_ordinary_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep. Rows with one doc_id stay if any of them is kept; null ids go."""
-    kept = outliers.judge_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Documents that the quality rules keep."""
+    judged = outliers.judge_texts(docs.select(_whole(docs), "text", "lang", "source"), id_col="row")
+    return judged.where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is recognised as a language of the labelled ones; all if none is labelled."""
+    """Documents whose text reads like one of the labelled languages; all if none is labelled."""
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs
-    found = docs.withColumn("_found", language.predicted_language(F.col("text"), model, spark))
-    sure = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(sure).drop("_found")
+    found = docs.select(_whole(docs), language.predicted_language(F.col("text"), model, spark).alias("found"))
+    return found.where(F.col("found.fit") >= LEAST_LANGUAGE_FIT).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates, once."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document, the first stored, of each group of near-duplicates."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), "key", shingle_words=3, max_bits=3)
+    return rows.join(groups.where("key = component_id").select("key"), "key", "left_semi").select("row.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once, or up to three times."""
-    mix = mixing.mix_sources(docs, count_words(F.col("text"))).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(mix.where("_copies > 0"), "doc_id")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    rows = _numbered(docs)
+    mix = mixing.mix_sources(rows.select("key", "row.text", "row.source"), count_words(F.col("text")), id_col="key")
+    taken = rows.join(mix.where("copies > 0").select("key", "copies"), "key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
