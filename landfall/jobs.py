@@ -528,7 +528,8 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = full_star(spark, tables_dir)
     tables = {n: star.table(n) for n in STAR_TABLE_NAMES if n != "fact_visit_event"}
     tables["fact_visit_event"] = star.visits
-    results = quality.check_not_empty(spark, tables)
+    counted = quality.check_not_empty(spark, tables)
+    results = spark.createDataFrame(counted.collect(), counted.schema)  # nine rows, so that the star is computed once
     quality.raise_on_failures(results)
     return results
 

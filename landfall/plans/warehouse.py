@@ -22,11 +22,12 @@ import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model import LOOKUP_TABLE_NAMES, STAR_TABLE_NAMES, STAR_TABLES
+from landfall.model import FACT_COLUMNS, LOOKUP_TABLE_NAMES, STAGED_COLUMNS, STAR_TABLE_NAMES, STAR_TABLES
 from landfall.operators import quality
 from landfall.plans import analytics
 from landfall.plans.star import (
@@ -105,15 +106,21 @@ class Warehouse:
         for table in STAR_TABLES:
             self.create_table(table)
 
-    def drop_tables(self) -> None:
+    def drop_tables(self, detach: bool = False) -> None:
         """Drop the tables with their data; one that doesn't exist is no error.
 
         Only data written through this object is removed. A table that held
-        rows when it was attached makes the call fail before anything is dropped.
+        rows when it was attached makes the call fail before anything is
+        dropped. With `detach` such a table is dropped from the catalog too,
+        and its files stay for their owner to keep or delete.
         """
         present = [t for t in STAR_TABLES if self.exists(t)]
         attached = [t for t in present if t not in self._made]
-        if attached:
+        if detach:
+            for table in attached:
+                self.spark.sql(f"DROP TABLE {self.name(table)}")
+            present = [t for t in present if t in self._made]
+        elif attached:
             raise ValueError(f"tables with data of an earlier run aren't dropped: {', '.join(attached)}")
         for table in present:
             # dropping a table at a given place leaves its files, so these are overwritten by no rows first
@@ -365,17 +372,31 @@ def load_star_day(wh: Warehouse, cleaned: DataFrame, lookups: Mapping[str, DataF
 
 
 def unfinished_days(wh: Warehouse, cleaned: DataFrame, first_day: str, last_day: str) -> list[str] | None:
-    """The days of a range whose facts are not as many as their cleaned rows; None if no day has facts.
+    """The days of a range whose staged rows or facts aren't those of their cleaned rows; None if no day has facts.
 
     A load replaces a day's facts in one step, after the day's visitors and
-    dates are stored, so a day with all its facts was loaded whole.
+    dates are stored, so a day with the right facts was loaded whole. Rows are
+    compared by the sum of their hashes per day: what should be there counts
+    as positive and what is there as negative, so a day that is right adds up to 0.
     """
     wh.create_tables()
     if not any(map(_day_predicate(first_day, last_day, None), wh.partition_values("fact_visit_event"))):
         return None
-    rows = cleaned.where(_day_filter("date", first_day, last_day, None))
-    days = analytics.reconcile_row_counts(rows, loaded_facts(wh, first_day, last_day))
-    return sorted(r.date for r in days.where(~F.col("matched")).collect())  # one row for each calendar day
+
+    def hashed(rows: DataFrame, table: str, day: str, columns: Sequence[str], sign: int) -> DataFrame:
+        row = F.xxhash64(*[F.col(c).cast("string") for c in columns]).cast("decimal(20,0)")
+        return rows.select(F.lit(table).alias("table"), F.col(day).cast("string").alias("date"), (sign * row).alias("row"))
+
+    wanted = staged_rows(cleaned, first_day, last_day)
+    staged = wh.table("staging_i94immi").where(_day_filter("arrdate", first_day, last_day, None))
+    both = [
+        hashed(wanted, "staged", "arrdate", STAGED_COLUMNS, 1),
+        hashed(staged, "staged", "arrdate", STAGED_COLUMNS, -1),
+        hashed(visits_from_staged(wanted), "facts", "arrdate_id", FACT_COLUMNS[1:], 1),
+        hashed(loaded_facts(wh, first_day, last_day), "facts", "arrdate_id", FACT_COLUMNS[1:], -1),
+    ]
+    sums = reduce(DataFrame.unionByName, both).groupBy("table", "date").agg(F.sum("row").alias("difference"))
+    return sorted(r.date for r in sums.where("difference != 0").select("date").distinct().collect())  # one row for each calendar day
 
 
 def backfill_star(wh: Warehouse, cleaned: DataFrame, lookups: Mapping[str, DataFrame], first_day: str,
@@ -384,8 +405,8 @@ def backfill_star(wh: Warehouse, cleaned: DataFrame, lookups: Mapping[str, DataF
     """Load every arrival day of an inclusive range, equal to loading them one by one in order.
 
     One scan of the range and one write per table, instead of a loop over
-    days. Days that an earlier run finished keep their files, unless `reload`
-    is set, which is needed when cleaned rows changed but not their number.
+    days. Days whose stored rows are already those of the cleaned dataset keep
+    their files, unless `reload` is set.
     Checks run over the range's facts; by default failures are reported, not
     raised, so a range is always loaded whole.
     """

@@ -171,6 +171,33 @@ def test_a_stopped_backfill_goes_on_with_the_unfinished_days(spark, scratch):
     assert _fact_files(scratch).isdisjoint(again) and _facts(wh) == whole
 
 
+def test_a_backfill_loads_changed_days_again(spark, scratch):
+    rows = DAY_ROWS + [raw_row(cicid=4.0, arrdate=APR3)]
+    wh, cleaned, lookups = _setup(spark, scratch, rows)
+    days = ("20160401", "20160403")
+    wh_mod.backfill_star(wh, cleaned, lookups, *days, _stored(spark))
+    before = _fact_files(scratch)
+    corrected = DAY_ROWS + [raw_row(cicid=4.0, arrdate=APR3, i94port="PBB")]
+    changed = f"{scratch}/corrected"
+    write_cleaned(clean_arrivals(raw_df(spark, corrected)), changed)
+    assert wh_mod.unfinished_days(wh, read_cleaned(spark, changed), *days) == ["20160403"]
+    wh_mod.backfill_star(wh, read_cleaned(spark, changed), lookups, *days, _stored(spark))
+    assert wh.table("fact_visit_event").where("arrdate_id = 20160403 and port_code = 'PBB'").count() == 1
+    assert len(before & _fact_files(scratch)) == len(before) - 1
+    older = DAY_ROWS + [raw_row(cicid=4.0, arrdate=APR3, i94port="PBB", i94bir=77.0)]  # the facts stay the same
+    write_cleaned(clean_arrivals(raw_df(spark, older)), f"{scratch}/older")
+    assert wh_mod.unfinished_days(wh, read_cleaned(spark, f"{scratch}/older"), *days) == ["20160403"]
+
+
+def test_attached_tables_can_be_detached(spark, scratch):
+    wh, cleaned, lookups = _setup(spark, scratch, DAY_ROWS)
+    wh_mod.backfill_star(wh, cleaned, lookups, "20160401", "20160402", _stored(spark))
+    attached = Warehouse(spark, wh.root, "detached_star")
+    attached.create_tables()
+    attached.drop_tables(detach=True)
+    assert not any(attached.exists(t) for t in wh_mod.STAR_TABLES) and _facts(wh)
+
+
 def test_dropped_tables_come_back_empty(spark, scratch):
     wh, cleaned, lookups = _setup(spark, scratch, DAY_ROWS)
     wh.drop_tables()
