@@ -15,7 +15,7 @@ from landfall.llm import language, mixing, outliers, packing, simhash
 from landfall.llm.measures import count_words
 from landfall.session import ensure_checkpoint_dir, new_scratch_dir
 
-LEAST_LANGUAGE_FIT = -1.2  # texts of the learned languages reach -0.8, those of others hardly -1.5
+LEAST_LANGUAGE_FIT = -1.65  # texts of the learned languages reach -1.5 at worst, those of others mostly lie below -1.7
 SEQUENCE_TOKENS = 2048
 
 
