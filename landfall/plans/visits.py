@@ -40,6 +40,9 @@ def overlapping_stays(facts: DataFrame, missing_visitor: int = -1) -> DataFrame:
     id are left out. Of a visitor's stays those that begin before this one
     ends overlap it, less those that have ended by its arrival. Both numbers
     are running totals over the visitor's days, so no pairs of stays are made.
+    These are about as many as the stays, so both joins sort and merge: the size
+    that Spark expects of them can be far too small, and a broadcast copy too
+    large for the driver.
     """
     nights = (F.col("depdate_id") != MISSING_DATE_KEY) & (F.col("depdate_id") > F.col("arrdate_id")) & (F.col("visitor_id") != missing_visitor)
     stays = facts.where(nights).select("event_id", "visitor_id", "arrdate_id", "depdate_id")
@@ -49,7 +52,7 @@ def overlapping_stays(facts: DataFrame, missing_visitor: int = -1) -> DataFrame:
     in_order = Window.partitionBy("visitor_id").orderBy("day")
     before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
     totals = days.select("visitor_id", "day", F.coalesce(F.sum("begins").over(before), F.lit(0)).alias("_begun"), F.sum("ends").over(so_far).alias("_ended"))
-    at = lambda day, kept: totals.select("visitor_id", F.col("day").alias(day), kept)
+    at = lambda day, kept: totals.select("visitor_id", F.col("day").alias(day), kept).hint("merge")
     counted = stays.join(at("depdate_id", "_begun"), ["visitor_id", "depdate_id"]).join(at("arrdate_id", "_ended"), ["visitor_id", "arrdate_id"])
     others = F.col("_begun") - F.col("_ended") - 1
     return counted.where(others > 0).select("event_id", "visitor_id", "arrdate_id", "depdate_id", others.alias("overlaps"))

@@ -32,6 +32,12 @@ def test_overlaps_are_counted_by_night(spark):
     assert {r.event_id: r.overlaps for r in found} == {1: 1, 2: 1, 3: 2, 8: 1, 9: 1}
 
 
+def test_overlaps_are_found_without_copying_a_side_to_every_machine(spark, scratch):
+    spark.createDataFrame([(n, n % 5, 20160101 + n, 20160103 + n, 1, "A") for n in range(20)], FACT).write.parquet(f"{scratch}/stays")
+    found = visits.overlapping_stays(spark.read.parquet(f"{scratch}/stays"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_open_stays_count_as_long_as_they_have_lasted(spark):
     stays = [(20160101, 20160103), (20160101, 20160103), (20160101, 20160106), (20160108, 19000101), (20160101, 20170101), (20160105, 20160104), (20160111, 20160112)]
     rows = [(n, n, a, d, 2, "A") for n, (a, d) in enumerate(stays)]
