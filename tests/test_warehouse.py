@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import raw_df, raw_row
 
+from landfall import jobs
 from landfall.model import FACT_COLUMNS
 from landfall.operators import quality
 from landfall.operators.cleaning import clean_arrivals
@@ -149,6 +150,20 @@ def test_failed_checks_stop_the_day_load_after_writing(spark, scratch):
     assert wh.table("fact_visit_event").count() == 1
 
 
+def test_the_day_load_job_returns_the_facts_and_names_the_failed_check(spark, scratch, caplog):
+    tables = {
+        "arrivals_raw": raw_df(spark, [raw_row(cicid=900.0, arrdate=APR1)]),
+        "stored_visitors": _stored(spark).union(_stored(spark)),  # the visitor is stored twice
+        "code_list_lines": _code_lines(spark),
+        "airline_csv_lines": _airline_lines(spark),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    facts = jobs.load_star_day(spark, scratch, "20160401").collect()
+    assert [(r.event_id, r.visitor_id) for r in facts] == [(2016040100000001, 900)]
+    assert "visitor_match on fact_visit_event" in caplog.text
+
+
 def _fact_files(scratch):
     found = Path(f"{scratch}/wh/fact_visit_event").rglob("*.parquet")
     return {(p.parent.name, p.name) for p in found}
