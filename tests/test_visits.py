@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -142,3 +143,18 @@ def test_departures_match_across_batches_and_restarts(spark, scratch):
     expected = {(a, d, min((e for b, e in left if a == b and d <= e <= last(d)), default=None)) for a, d in arrived}
     found = [tuple(r) for r in departures.read_matches(spark, f"{scratch}/matches").collect()]
     assert len(found) == len(arrived) and set(found) == expected
+
+
+def test_matching_departures_stores_little_and_keeps_only_what_can_match(spark, scratch):
+    folders = [f"{scratch}/arrivals", f"{scratch}/departures"]
+    notices = (
+        [(1.0, "20160101"), (2.0, "20160102"), (3.0, "20160301")],
+        [(3.0, "20160110"), (1.0, "20160105"), (4.0, "20160305")],
+    )
+    for folder, rows in zip(folders, notices):
+        spark.createDataFrame(rows, departures.NOTICE).coalesce(1).write.parquet(folder)
+    departures.stream_match_departures(spark, *folders, f"{scratch}/matches", f"{scratch}/progress", longest_stay=30)
+    assert sorted(map(tuple, departures.read_matches(spark, f"{scratch}/matches").collect())) == [(1.0, "20160101", "20160105"), (2.0, "20160102", None)]
+    assert len([p for p in Path(f"{scratch}/progress").rglob("*") if p.is_file()]) < 40
+    waiting = spark.read.parquet(f"{scratch}/progress/waiting/0").where("admnum is not null")
+    assert sorted((r.admnum, r.leaves) for r in waiting.collect()) == [(3.0, False), (4.0, True)]
