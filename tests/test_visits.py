@@ -125,6 +125,24 @@ def test_dependencies_equal_trying_every_set(spark):
     assert dependencies.find_dependencies(spark.createDataFrame([], "a int, b int")).isEmpty()
 
 
+def test_few_sets_are_counted_over_all_rows(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(n, *[rng.randint(0, 99) for _ in range(4)]) for n in range(20_000)]  # a pair of values has two rows, which a sample seldom holds
+    counted = []
+
+    count_exceptions = dependencies._count_exceptions
+
+    def count(rows, candidates, size, *share):
+        counted.extend(candidates if share in ((), (1,)) else [])
+        return count_exceptions(rows, candidates, size, *share)
+
+    monkeypatch.setattr(dependencies, "_count_exceptions", count)
+    monkeypatch.setattr(dependencies, "SAMPLE_ROWS", 500)
+    found = dependencies.find_dependencies(spark.createDataFrame(rows, "id int, a int, b int, c int, d int"))
+    assert {(r.determinants, r.determined, r.exceptions) for r in found.collect()} == {("id", c, 0) for c in "abcd"}
+    assert len(counted) == 4
+
+
 def test_departures_match_across_batches_and_restarts(spark, scratch):
     rng = random.Random(1)
     day = lambda n: (date(2016, 1, 1) + timedelta(n)).strftime("%Y%m%d")
