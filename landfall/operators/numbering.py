@@ -10,11 +10,12 @@ group plus the rows of that group in earlier partitions. Those per-partition
 counts form a table of at most (partitions + groups) rows, which is the only
 thing broadcast.
 
-The range-partitioned, sorted and tagged rows are checkpointed once to the
-session's shared checkpoint folder, and both the counts and the numbers are
-read from that copy: positions are fixed by one execution, so the result is
+The range-partitioned, sorted and tagged rows are written once, as Parquet
+under the session's shared scratch root, and both the counts and the numbers
+are read from that copy: positions are fixed by one execution, so the result is
 consistent even when the input is not deterministic (rows after a shuffle),
-and a lost executor cannot change them.
+and a lost executor cannot change them. Sorted columns take a fraction of the
+room that a checkpoint of the same rows needs, and the counts read only a few of them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.session import ensure_checkpoint_dir
+from landfall.session import new_scratch_dir
 
 
 def number_within_groups(
@@ -45,13 +46,14 @@ def number_within_groups(
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group_col, *order_cols]
-    ensure_checkpoint_dir(spark)
     tagged = (
         df.repartitionByRange(num_partitions, *keys)
         .sortWithinPartitions(*keys)
         .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
     )
+    stored = new_scratch_dir(spark, "numbered")
+    tagged.write.parquet(stored)
+    tagged = spark.read.schema(tagged.schema).parquet(stored)
     counts = tagged.groupBy("_part", group_col).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
     )

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landfall.operators.numbering import number_within_groups
 from landfall.plans.star import assign_event_ids
+from landfall.session import scratch_root
 
 
 def test_numbers_match_row_number_with_a_hot_group(spark):
@@ -48,3 +51,14 @@ def test_a_day_with_too_many_facts_fails(spark):
     assert assign_event_ids(visits, day_factor=6).count() == 5
     with pytest.raises(Exception, match="too many facts for one day: 20160401"):
         assign_event_ids(visits, day_factor=5).collect()
+
+
+def test_the_numbered_rows_are_stored_compactly(spark):
+    def stored():
+        return sum(f.stat().st_size for f in Path(scratch_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    before, n = stored(), 40_000
+    texts = {c: F.concat(F.lit(f"{c} "), F.hash("id", F.lit(c)) % 50) for c in ("port", "flight", "state", "airline")}
+    visits = spark.range(n).select((F.col("id") % 4).alias("day"), F.floor(F.col("id") / 8).alias("visitor"), *[t.alias(c) for c, t in texts.items()])
+    assert number_within_groups(visits, "day", ["visitor", *texts], num_partitions=4).count() == n
+    assert stored() - before < 20 * n
