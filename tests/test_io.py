@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from rows import raw_df, raw_row
 
 from landfall.model import STAR_TABLES
-from landfall.operators.cleaning import clean_arrivals
-from landfall.plans.cleaned_store import merge_new_filings, write_cleaned
+from landfall.operators.cleaning import clean_arrivals, clean_rows
+from landfall.plans.cleaned_store import clean_to_storage, distinct_by_day, frequent_numbers, merge_new_filings, write_cleaned
 from landfall.sources.arrivals import read_cleaned, read_raw_arrivals, scan_parquet_folder
 from landfall.sources.json_lookups import (
     export_json_lines,
@@ -109,3 +109,22 @@ def test_merging_new_filings_touches_only_days_that_gain_rows(spark, scratch):
         map(tuple, everything.collect())
     )
     assert read_cleaned(spark, root).where(F.col("date") == "20160402").count() == 2
+
+
+def test_cleaned_rows_are_made_distinct_in_the_shuffle_that_orders_them_by_day(spark):
+    rows = [raw_row(cicid=float(i % 5), arrdate=20545.0 + i % 3, admnum=float(i)) for i in range(60)]
+    cleaned = clean_rows(raw_df(spark, rows))
+    by_day = distinct_by_day(cleaned)
+    assert by_day._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    expected = sorted(map(tuple, cleaned.distinct().collect()))
+    assert len(expected) == 15 and sorted(map(tuple, by_day.collect())) == expected
+
+
+def test_a_record_with_very_many_copies_is_found_and_stored_once(spark, scratch):
+    copies = raw_df(spark, [raw_row(cicid=1.0)]).crossJoin(spark.range(40_000)).drop("id")
+    raw = copies.unionByName(raw_df(spark, [raw_row(cicid=float(i)) for i in range(2, 9)]))
+    cleaned = clean_rows(raw)
+    assert frequent_numbers(cleaned) == [1]
+    assert distinct_by_day(cleaned, [1]).count() == 8
+    clean_to_storage(raw, f"{scratch}/cleaned")
+    assert sorted(r.cicid for r in read_cleaned(spark, f"{scratch}/cleaned").collect()) == list(range(1, 9))
